@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app: str = "quadro", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app)
-    settings = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}
+    settings = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
