@@ -85,6 +85,7 @@ def stage_load(
             "raw_rows": raw_rows[name],
             "deleted": counts["deleted"],
             "inserted": raw_rows[name],
+            "years": counts["years"],
             "published": False,
         }
     files.write_json(spark, f"{load_dir}/_manifest.json", manifest)
