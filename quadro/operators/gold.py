@@ -121,28 +121,35 @@ def decode(code: Column, labels: dict[int, str]) -> Column:
     return expr.otherwise(UNKNOWN_LABEL)
 
 
-def wide_table(schools: DataFrame, classes: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """The 16-column wide table over silver schools, class and enrolment counts."""
+def school_contributions(schools: DataFrame) -> DataFrame:
+    """Operating school rows as (key, dimensions, e_rows=1, n_<condition>=0/1)."""
     conditions = infrastructure_conditions()
-    active = schools.where(F.col("tp_situacao_funcionamento") == 1).select(
+    active = schools.where(F.col("tp_situacao_funcionamento") == 1)
+    return active.select(
         *KEYS,
-        "sg_uf",
-        "tp_dependencia",
-        "tp_localizacao",
-        *[cond.alias(f"c_{name}") for name, cond in conditions.items()],
-    )
-    joined = active.join(fact_weights(classes, "qt_tur_bas", "t"), list(KEYS), "left").join(
-        fact_weights(enrolments, "qt_mat_bas", "m"), list(KEYS), "left"
+        *DIMENSIONS[1:],
+        F.lit(1).cast("long").alias("e_rows"),
+        *[F.when(cond, 1).otherwise(0).cast("long").alias(f"n_{name}") for name, cond in conditions.items()],
     )
+
+
+def combine(schools: DataFrame, class_weights: DataFrame, enrolment_weights: DataFrame) -> DataFrame:
+    """The wide table from school contributions and per-key fact weights.
+
+    ``schools`` rows may stand for several school rows of one key and
+    dimension set (``e_rows``, ``n_<condition>`` counts), so pre-aggregated
+    partial results combine exactly like raw rows.
+    """
+    joined = schools.join(class_weights, list(KEYS), "left").join(enrolment_weights, list(KEYS), "left")
     class_rows = F.coalesce(F.col("t_rows"), F.lit(1))
     enrolment_rows = F.coalesce(F.col("m_rows"), F.lit(1))
     weight = class_rows * enrolment_rows
-
+    names = list(infrastructure_conditions())
     grouped = joined.groupBy(*DIMENSIONS).agg(
         F.count_distinct("co_entidade").alias("total_escolas"),
-        F.sum(F.col("t_sum") * enrolment_rows).alias("total_turmas"),
-        F.sum(F.col("m_sum") * class_rows).alias("total_matriculas"),
-        *[F.sum(F.when(F.col(f"c_{name}"), weight).otherwise(0)).alias(f"n_{name}") for name in conditions],
+        F.sum(F.col("e_rows") * F.col("t_sum") * enrolment_rows).alias("total_turmas"),
+        F.sum(F.col("e_rows") * F.col("m_sum") * class_rows).alias("total_matriculas"),
+        *[F.sum(F.col(f"n_{name}") * weight).alias(f"n_{name}") for name in names],
     )
     n = F.col("total_escolas")
     return grouped.select(
@@ -163,3 +170,12 @@ def wide_table(schools: DataFrame, classes: DataFrame, enrolments: DataFrame) ->
         ratio(F.col("total_matriculas"), n).alias("media_alunos_escola"),
         ratio(F.col("total_matriculas"), F.col("total_turmas")).alias("razao_alunos_turma"),
     )
+
+
+def wide_table(schools: DataFrame, classes: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """The 16-column wide table over silver schools, class and enrolment counts."""
+    return combine(
+        school_contributions(schools),
+        fact_weights(classes, "qt_tur_bas", "t"),
+        fact_weights(enrolments, "qt_mat_bas", "m"),
+    )

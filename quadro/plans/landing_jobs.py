@@ -12,7 +12,9 @@ SPEC_LIST = [SPECS[t] for t in TABLE_ORDER]
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    routes = archives.route_members(read_table(spark, root, "zip_membros"))
+    # The routing is a few rows per archive; keeping it cached spares every
+    # branch of the landing plan from recomputing it.
+    routes = archives.route_members(read_table(spark, root, "zip_membros")).cache()
     return read_table(spark, root, "csv_linhas"), routes
 
 

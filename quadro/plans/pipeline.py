@@ -53,7 +53,7 @@ def incremental_load_files(spark: SparkSession, root: str) -> DataFrame:
     """The command-line load over the stored member lines, starting from the history."""
     work = new_work_dir(spark, "files")
     tables = bootstrap_silver(spark, root, work)
-    routes = archives.route_members(read_table(spark, root, "zip_membros"))
+    routes = archives.route_members(read_table(spark, root, "zip_membros")).cache()
     manifest = load_files(spark, read_table(spark, root, "csv_linhas"), routes, tables, work)
     return batch_load.load_stats(spark, manifest)
 
@@ -75,7 +75,7 @@ def full_census_refresh(spark: SparkSession, root: str) -> DataFrame:
     tables = setup_layers(spark, work, reset=True)
     url, year = discover_release(spark, root)
     log.info("release %s: %s", year, url)
-    routes = archives.route_members(read_table(spark, root, "zip_membros"))
+    routes = archives.route_members(read_table(spark, root, "zip_membros")).cache()
     archives.require_complete(routes)
     manifest = load_files(spark, read_table(spark, root, "csv_linhas"), routes, tables, work)
     verdicts = scoped_quality(spark, tables, manifest)
