@@ -53,10 +53,8 @@ def streaming_upsert(spark: SparkSession, root: str) -> DataFrame:
     return upsert.run_upsert(spark, table, stream, f"{work}/loads", f"{work}/checkpoint")
 
 
-def streaming_csv_landing(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Land the routed member files that have arrived in ``folder``."""
-    work = new_work_dir(spark, "stream-landing")
+def run_landing_into(spark: SparkSession, root: str, inbox: str, work: str) -> DataFrame:
+    """Land the routed member files that have arrived in ``inbox`` (state kept in ``work``)."""
     routes = archives.route_members(read_table(spark, root, "zip_membros")).cache()
     specs = [SPECS[t] for t in TABLE_ORDER]
-    return landing.run_landing(spark, folder or f"{work}/inbox", routes, specs, f"{work}/landed",
-                               f"{work}/checkpoint")
+    return landing.run_landing(spark, inbox, routes, specs, f"{work}/landed", f"{work}/checkpoint")

@@ -16,6 +16,7 @@ from quadro.sources.csv_lines import landed_values
 from quadro.spec import TableSpec
 
 FILE_NAME = r"([0-9]+)_([0-9]+)\.csv$"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -32,7 +33,12 @@ def file_lines(files: DataFrame) -> DataFrame:
 def run_landing(spark: SparkSession, folder: str, routes: DataFrame, specs: list[TableSpec],
                 out: str, checkpoint: str) -> DataFrame:
     """Land every file that has arrived in ``folder``; returns all landed values."""
-    stream = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.csv")
+        .load(folder)
+    )
 
     def land(batch: DataFrame, batch_id: int) -> None:
         values = landed_values(file_lines(batch.select("path", "content")), routes, specs)
