@@ -99,4 +99,4 @@ def one_place(value: Column) -> Column:
 
 def compact_number(value: Column) -> Column:
     """Up to two places without trailing zeros: 12.50 -> '12.5', 100.00 -> '100'."""
-    return F.regexp_replace(F.format_number(value.cast("double"), "0.##"), ",", "")
+    return F.regexp_replace(F.call_function("format_number", value.cast("double"), F.lit("0.##")), ",", "")
