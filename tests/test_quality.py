@@ -41,3 +41,18 @@ def test_report_has_every_verdict(spark, medium):
     rows = load_jobs.dq_report(spark, medium).collect()
     assert len(rows) == 13
     assert {(r.tabela, r.verificacao) for r in rows} >= {("all", "all"), ("escolas", "row_count")}
+
+
+def test_replaced_keys_match_duckdb(spark, medium):
+    from pathlib import Path
+
+    sql = (Path(load_jobs.__file__).parent / "replaced_keys.sql").read_text()
+    got = sorted(tuple(r) for r in load_jobs.replaced_keys(spark, medium).collect())
+    assert got == sorted(duck(medium, sql))
+
+
+def test_metrics_sql_matches(spark, medium):
+    from pathlib import Path
+
+    sql = (Path(quality.__file__).parent / "quality_metrics.sql").read_text()
+    assert sorted(tuple(r) for r in load_jobs.dq_metrics(spark, medium).collect()) == sorted(duck(medium, sql))
