@@ -15,8 +15,8 @@ from quadro.operators.report import compact_number, one_place, thousands
 from quadro.plans import discovery_jobs, landing_jobs
 from quadro.sources import archives, csv_lines, links
 from quadro.sources.zip_source import read_member_lines
-from tests.anchor_reference import anchors
-from tests.csv_reference import land_member
+from tests.anchor_bruteforce import anchors
+from tests.csv_bruteforce import land_member
 
 
 def test_anchors_match_html_parser(spark, data_dir):
