@@ -111,3 +111,15 @@ def test_report_formats(spark):
     df = spark.createDataFrame([(1234567, 22.25, 12.50), (0, 1.15, 100.00), (5, 0.0, 0.05)], "n long, r double, c double")
     got = [tuple(r) for r in df.select(thousands(df.n), one_place(df.r), compact_number(df.c)).collect()]
     assert got == [("1.234.567", "22.2", "12.5"), ("0", "1.1", "100"), ("5", "0.0", "0.05")]
+
+
+def test_routing_matches_duckdb(spark, data_dir):
+    from pathlib import Path
+
+    from tests.helpers import duck
+
+    sql = (Path(archives.__file__).parent / "member_routing.sql").read_text()
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_dir}/{scale}"
+        got = sorted(tuple(r) for r in discovery_jobs.archive_member_routing(spark, root).collect())
+        assert got == sorted(duck(root, sql))
