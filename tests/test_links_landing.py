@@ -123,3 +123,15 @@ def test_routing_matches_duckdb(spark, data_dir):
         root = f"{data_dir}/{scale}"
         got = sorted(tuple(r) for r in discovery_jobs.archive_member_routing(spark, root).collect())
         assert got == sorted(duck(root, sql))
+
+
+def test_bad_lines_match_duckdb(spark, data_dir):
+    from pathlib import Path
+
+    from tests.helpers import duck
+
+    sql = (Path(archives.__file__).parent / "bad_lines.sql").read_text()
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_dir}/{scale}"
+        got = sorted(tuple(r) for r in landing_jobs.csv_bad_lines(spark, root).collect())
+        assert got == sorted(duck(root, sql))
