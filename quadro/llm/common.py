@@ -72,13 +72,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(np.full(n, base, np.uint64))
 
 
-class WordHasher:
-    """64-bit hashes of the words of many texts, without a Python loop over words.
+class RunHasher:
+    """64-bit hashes of runs of bytes in many texts, without a Python loop over them.
 
-    A word is a run of ASCII letters and digits and of any non-ASCII
-    characters.  Each word's bytes are read as digits of a number in an odd
-    base; dividing by the base's power at its start makes the value independent
-    of where the word stands.
+    Each run's bytes are read as digits of a number in an odd base; dividing by
+    the base's power at its start makes the value independent of where it stands.
     """
 
     def __init__(self) -> None:
@@ -87,24 +85,23 @@ class WordHasher:
     def _grow(self, n: int) -> None:
         self._up, self._down = _powers(_BASE, n), _powers(_INVERSE, n)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and each text's bounds among them."""
-        hashes, bounds = self.with_stems(texts, 0)
-        return hashes[:, 0], bounds
+    def runs(
+        self, raw: np.ndarray, bounds: np.ndarray, inside: np.ndarray, first: np.ndarray, stem: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the runs of bytes that are ``inside``.
 
-    def with_stems(self, texts: pa.Array, stem: int) -> tuple[np.ndarray, np.ndarray]:
-        """As above, with a second column that hashes each word's first ``stem`` bytes."""
-        raw, bounds = utf8_bytes(pc.utf8_lower(texts))
+        A run also begins at each byte marked in ``first`` and at each text.
+        With ``stem`` a second column hashes each run's first ``stem`` bytes.
+        """
         if len(raw) > len(self._up):
             self._grow(len(raw))
-        inside = _WORD_BYTE[raw]
-        first = inside.copy()
-        first[1:] &= ~inside[:-1]
-        edges = bounds[:-1][bounds[:-1] < len(raw)]
-        first[edges] = inside[edges]
+        first = first & inside
+        first[bounds[:-1][bounds[:-1] < len(raw)]] = True
+        first[1:] |= ~inside[:-1]
+        first &= inside
         starts = np.flatnonzero(first)
         if not len(starts):
-            return np.zeros((0, 1 + (stem > 0)), np.uint64), np.zeros(len(bounds), np.int64)
+            return starts, np.zeros((0, 1 + (stem > 0)), np.uint64)
         digits = np.where(inside, raw, 0) * self._up[: len(raw)]
         sums = [np.add.reduceat(digits, starts)]
         if stem:
@@ -114,4 +111,14 @@ class WordHasher:
                 going &= (starts + j < len(raw)) & inside[at] & ~first[at]
                 short = short + np.where(going, digits[at], 0)
             sums.append(short + _BASE * self._up[starts])
-        return mixed(np.stack(sums, 1) * self._down[starts][:, None]), np.searchsorted(starts, bounds)
+        return starts, mixed(np.stack(sums, 1) * self._down[starts][:, None])
+
+    def words(self, texts: pa.Array, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all lower-cased words in order, and each text's bounds among them.
+
+        A word is a run of ASCII letters and digits and of any other characters
+        beyond ASCII.
+        """
+        raw, bounds = utf8_bytes(pc.utf8_lower(texts))
+        starts, hashes = self.runs(raw, bounds, _WORD_BYTE[raw], np.zeros(len(raw), bool), stem)
+        return hashes, np.searchsorted(starts, bounds)

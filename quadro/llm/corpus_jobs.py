@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadro.llm.exact_dedup import exact_duplicates
+from quadro.llm.kd_sharding import shard_documents
 from quadro.llm.language_id import fit_language_model, identify_languages
+from quadro.llm.packing import pack_documents
 from quadro.llm.toxicity import fit_toxicity, score_toxicity
+from quadro.llm.vector_search import nearest_vectors
 from quadro.sources.stored import read_table
 
 
@@ -38,3 +44,31 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     net = fit_toxicity(learned.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"), languages)
     scored = score_toxicity(documents, net, languages)
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens packed into training windows with hardly any padding."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document the group of equal texts it is in and whether it is the one that stays."""
+    return exact_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth embedding among all others."""
+    return nearest_vectors(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes, copies of a text side by side."""
+    sharded = shard_documents(read_table(spark, sf_dir, "documents"), shards=16)
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
