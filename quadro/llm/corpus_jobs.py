@@ -11,6 +11,7 @@ from quadro.llm.exact_dedup import exact_duplicates
 from quadro.llm.kd_sharding import shard_documents
 from quadro.llm.language_id import fit_language_model, identify_languages
 from quadro.llm.packing import pack_documents
+from quadro.llm.sentencepiece_codec import decode_texts, encode_texts
 from quadro.llm.toxicity import fit_toxicity, score_toxicity
 from quadro.llm.vector_search import nearest_vectors
 from quadro.sources.stored import read_table
@@ -72,3 +73,9 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def sentencepiece_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the text decoded from them again."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return decode_texts(encode_texts(read_table(spark, sf_dir, "documents"), model), model)

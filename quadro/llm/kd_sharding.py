@@ -106,7 +106,7 @@ def shard_documents(documents: DataFrame, target_bytes: int | None = None, shard
             F.xxhash64(text).alias("_text"),
             F.log1p(size).alias("_length"),
             ((size - F.length(text)) / F.greatest(size, F.lit(1))).alias("_accents"),
-            (F.length(F.regexp_replace(text, "[^\n]", "")) / F.greatest(size, F.lit(1))).alias("_breaks"),
+            ((size - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))) / F.greatest(size, F.lit(1))).alias("_breaks"),
         ),
         "document-sizes",
     )

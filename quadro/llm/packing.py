@@ -25,14 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quadro.llm.common import RunHasher, text_steps, utf8_bytes
+from quadro.llm.common import text_steps
+from quadro.llm.tokens import RememberedTokens, gathered, remembered
 
 #: Tokens of a window.
 WINDOW = 2048
 #: Id that ends each document.
 END_ID = 1
-#: Words whose ids a task remembers at most; then it starts anew.
-REMEMBERED = 1_000_000
 
 _WIDTH = 4  # bytes of a token id
 _SPACE = np.isin(np.arange(256), [10, 32])
@@ -40,61 +39,39 @@ _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _SIGN = (np.arange(256) < 128) & ~_LETTER & ~_SPACE
 
 
-class WordTokens:
-    """Token ids of texts for a tokenizer that drops white space and never joins words.
+class WordTokens(RememberedTokens):
+    """Token ids for a tokenizer that drops white space and never joins words.
 
     Such a tokenizer gives a stretch between white space the same ids wherever it
-    stands, and one of ASCII letters ends at the next ASCII sign.  So each
-    distinct stretch is encoded once and then found by its 64-bit hash.
+    stands, and one of ASCII letters ends at the next ASCII sign.
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         ends = [k for token, k in self._tokenizer.get_vocab().items() if token.endswith("</w>")]
         self._ends = np.isin(np.arange(self._tokenizer.get_vocab_size()), ends)
-        self._hasher = RunHasher()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known = np.zeros(0, np.uint64)  # sorted hashes, and where their ids lie
-        self._at, self._size = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self._ids = np.zeros(0, "<u4")
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text; none for null or empty ones."""
-        raw, bounds = utf8_bytes(pc.ascii_lower(texts))
-        inside, letter = ~_SPACE[raw], _LETTER[raw]
+
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        return pc.ascii_lower(texts)
+
+    def stretches(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         after = np.zeros(len(raw), bool)
-        after[1:] = letter[:-1] & _SIGN[raw[1:]]
-        starts, hashes = self._hasher.runs(raw, bounds, inside, after)
-        distinct, example, word = np.unique(hashes[:, 0], return_index=True, return_inverse=True)
-        if len(self._known) > REMEMBERED:
-            self._forget()
-        new = ~np.isin(distinct, self._known, assume_unique=True)
-        ends = np.append(starts[1:], len(raw))[example[new]]
-        text = raw.tobytes()
-        # what lies between a stretch and the next one is white space or another text
-        last = bounds[np.searchsorted(bounds, starts[example[new]], "right")]
-        self._learn(distinct[new], [text[a : min(b, c)].strip(b" \n").decode() for a, b, c in zip(starts[example[new]], ends, last, strict=True)])
-        place = np.searchsorted(self._known, distinct)
-        size, at = self._size[place][word], self._at[place][word]
-        before = np.concatenate([[0], np.cumsum(size)])
-        ids = self._ids[np.repeat(at - before[:-1], size) + np.arange(before[-1])]
-        cuts = before[np.searchsorted(starts, bounds)]
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        after[1:] = _LETTER[raw[:-1]] & _SIGN[raw[1:]]
+        return ~_SPACE[raw], after
+
+    def encode_new(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        words = [s.strip(" \n") for s in stretches]
         plain = np.array([w.isalpha() for w in words], bool)
-        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]).astype(np.int64)
-        letters = [words[k] for k in order[: plain.sum()]]
+        letters = [w for w, p in zip(words, plain, strict=True) if p]
         found = [self._together(letters[at : at + 200]) for at in range(0, len(letters), 200)]
-        found.append(self._apart([words[k] for k in order[plain.sum() :]]))
-        size = np.concatenate([s for _, s in found])
-        at = len(self._ids) + np.cumsum(size) - size
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in found)])
-        known = np.concatenate([self._known, hashes[order]])
-        rank = np.argsort(known, kind="stable")
-        self._known, self._at, self._size = known[rank], np.concatenate([self._at, at])[rank], np.concatenate([self._size, size])[rank]
+        found.append(self._apart([w for w, p in zip(words, plain, strict=True) if not p]))
+        ids, size = (np.concatenate(x) for x in zip(*found, strict=True))
+        place = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        at = np.empty_like(size)
+        at[place] = np.cumsum(size) - size
+        size[place] = size.copy()
+        return gathered(ids, at, size), size
 
     def _apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` and how many each has."""
@@ -206,7 +183,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = remembered_tokens(tokenizer_path), SumOfSquares()
+        tokens, packer = remembered(WordTokens, tokenizer_path), SumOfSquares()
         number = TaskContext.get().partitionId() << 40
         out: list[tuple[int, ...]] = []
 
@@ -225,9 +202,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
         for batch in batches:
             for step in text_steps(batch):
-                encoded = tokens.encode(step.column("text"))
-                for doc, ids in zip(step.column("doc_id").to_pylist(), encoded, strict=True):
-                    ids = ids.tobytes() + END_ID.to_bytes(_WIDTH, "little")
+                encoded, cuts = tokens.encode(step.column("text"))
+                for doc, first, last in zip(step.column("doc_id").to_pylist(), cuts, cuts[1:], strict=False):
+                    ids = encoded[first:last].tobytes() + END_ID.to_bytes(_WIDTH, "little")
                     whole, start = len(ids) // _WIDTH, 0
                     while whole - start >= WINDOW:
                         close([(doc, start, ids[start * _WIDTH : (start + WINDOW) * _WIDTH], whole)])
@@ -240,13 +217,3 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         yield rows()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, ", ".join(f"{n} long" for n in PIECES.names))
-
-
-_REMEMBERED: dict[str, WordTokens] = {}
-
-
-def remembered_tokens(path: str) -> WordTokens:
-    """The word table of this Python worker, which later tasks in it go on using."""
-    if path not in _REMEMBERED:
-        _REMEMBERED[path] = WordTokens(path)
-    return _REMEMBERED[path]
