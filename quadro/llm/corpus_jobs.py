@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quadro.llm.exact_dedup import exact_duplicates
 from quadro.llm.kd_sharding import shard_documents
 from quadro.llm.language_id import fit_language_model, identify_languages
+from quadro.llm.minhash_dedup import near_duplicates
 from quadro.llm.packing import pack_documents
 from quadro.llm.sentencepiece_codec import decode_texts, encode_texts
 from quadro.llm.toxicity import fit_toxicity, score_toxicity
@@ -79,3 +80,8 @@ def sentencepiece_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text decoded from them again."""
     model = tokenizer_file("piece_bpe_32k.model")
     return decode_texts(encode_texts(read_table(spark, sf_dir, "documents"), model), model)
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document its class of near duplicates and whether it is the one that stays."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
