@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quadro.llm.exact_dedup import exact_duplicates
 from quadro.llm.kd_sharding import shard_documents
 from quadro.llm.language_id import fit_language_model, identify_languages
+from quadro.llm.line_dedup import repeated_lines
 from quadro.llm.minhash_dedup import near_duplicates
 from quadro.llm.packing import pack_documents
 from quadro.llm.sentencepiece_codec import decode_texts, encode_texts
@@ -35,15 +36,21 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def training_labels(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts of ``documents`` with their toxicity label, where they have one: doc_id, text, toxic."""
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    return documents.select("doc_id", "text").join(labels, "doc_id")
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from two thirds of the labelled ones.
 
     ``held_out`` marks the third that was not learned from.
     """
-    documents, labels = (read_table(spark, sf_dir, t) for t in ("documents", "labels"))
+    documents = read_table(spark, sf_dir, "documents")
     learned = documents.where(~in_fold(3, 1))
     languages = fit_language_model(learned)
-    net = fit_toxicity(learned.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"), languages)
+    net = fit_toxicity(training_labels(spark, learned, sf_dir), languages)
     scored = score_toxicity(documents, net, languages)
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
 
@@ -85,3 +92,9 @@ def sentencepiece_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document its class of near duplicates and whether it is the one that stays."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every line of every document the group of near-equal lines it is in and whether it stays."""
+    found = repeated_lines(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "line_no", "group_lines", "first_doc_id", "kept")

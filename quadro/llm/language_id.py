@@ -147,3 +147,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "doc_id long, lang_pred string, score double, ambiguous boolean"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, schema)
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``documents`` whose text has a language; null and letterless texts go.
+
+    A text between two languages is kept: it is text all the same.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in text_steps(batch):
+                names, _, _ = shared.value.predict(step.column("text"))
+                yield step.filter(pa.array([name != UNKNOWN for name in names]))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -163,3 +163,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     kept = F.col("doc_id").isNull() | (F.col("doc_id") == F.col("class_id"))
     size = F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size")
     return placed.join(sizes, "class_id", "left").select("doc_id", "class_id", size, kept.alias("kept"))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that are kept of each class; of rows that repeat a doc_id, one."""
+    found = written(near_duplicates(documents), "near-duplicates")
+    dropped = found.where("NOT kept").select("doc_id")
+    rows = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    again = written(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return rows
+    single = rows.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    return rows.join(again, "doc_id", "left_anti").select(*documents.columns).unionByName(single)
