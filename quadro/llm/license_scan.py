@@ -94,6 +94,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
     nearest = ancestors.join(speaking, "ancestor").groupBy("directory").agg(
         F.max_by(F.struct("ancestor", "d_licence", "d_similarity"), "depth").alias("up")
     )
+    nearest = written(nearest, "nearest-licences")
     own = owned.groupBy("file_id").agg(F.min(order).alias("own"))
     joined = files.select("file_id", above.alias("directory")).join(own, "file_id", "left").join(nearest, "directory", "left")
     return joined.select(

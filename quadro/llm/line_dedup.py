@@ -110,7 +110,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     linked = link_buckets(members, near, similar)
     grouped = lines.join(linked.withColumnRenamed("id", "line"), "line", "left").withColumn("group", F.coalesce("component", "line"))
     place = F.struct("doc_id", "row", "line_no")
-    groups = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("group_lines"))
+    # written, so that the join below may split a very common line's rows over tasks
+    groups = written(grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("group_lines")), "line-groups")
     return grouped.join(groups, "group").select(
         "row", "doc_id", "line_no", "group_lines", F.col("first.doc_id").alias("first_doc_id"), (place == F.col("first")).alias("kept")
     )
