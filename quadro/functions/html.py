@@ -10,7 +10,8 @@ explicit:
 * its text is the text between nested tags, each piece entity-decoded and
   trimmed of white space, joined with nothing;
 * entities are decoded in one left-to-right pass (``&amp;lt;`` gives ``&lt;``):
-  the HTML 4 named entities and decimal or hexadecimal character references.
+  the HTML 5 named entities and decimal or hexadecimal character references; one
+  that names no character gives U+FFFD.
 
 Badly nested markup (an anchor never closed, an anchor inside an anchor) may
 come out differently from a browser's parse.
@@ -18,7 +19,8 @@ come out differently from a browser's parse.
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+import json
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,26 +28,28 @@ from pyspark.sql import functions as F
 # Comments and script elements, whose content is never markup.
 IGNORED = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
 # An anchor element: group 1 its attributes, group 2 its content.
-ANCHOR = r"""(?is)<a\b((?:[^>"']|"[^"]*"|'[^']*')*)>(.*?)</a\s*>"""
-# The href attribute with a double-quoted, single-quoted or bare value.
-HREF = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+ANCHOR = r"""(?is)<a\b((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>(.*?)</a\s*>"""
+# One attribute: its name and a double-quoted, single-quoted or bare value, if any.
+ATTRIBUTE = r"""(?s)([^\s=>"'/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+"""
 # A start, end, comment or declaration tag inside anchor content.
 TAG = r"</?[A-Za-z][^>]*>|<![^>]*>"
 # Leading or trailing white space, Unicode-aware.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# The HTML 4 named character entities, from the standard library's table.
-NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()}
+# The named character entities, from the standard library's table.
+NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 
 def _char_of(code: Column) -> Column:
     """The character with Unicode code point ``code`` (an integer column)."""
-    return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    none = (code == 0) | (code > 0x10FFFF) | code.between(0xD800, 0xDFFF)
+    valid = F.when(none, 0xFFFD).otherwise(code)
+    return F.decode(F.unhex(F.lpad(F.hex(valid), 8, "0")), "UTF-32")
 
 
 def decode_entities(text: Column) -> Column:
     """Decode named and numeric character references in one pass."""
-    names = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
+    names = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
     pieces = F.split(text, "&", -1)
 
     def decode_piece(p: Column) -> Column:
@@ -72,16 +76,16 @@ def strip_space(text: Column) -> Column:
 
 def anchors(html: Column) -> Column:
     """Array of ``struct(href, texto)`` for every anchor with an href, in page order."""
-    clean = F.regexp_replace(html, IGNORED, " ")
+    clean = F.regexp_replace(html, IGNORED, "")
     found = F.regexp_extract_all(clean, F.lit(ANCHOR), 0)
 
     def parse(a: Column) -> Column:
         attrs = F.regexp_extract(a, ANCHOR, 1)
         inner = F.regexp_extract(a, ANCHOR, 2)
-        raw_href = F.concat(
-            F.regexp_extract(attrs, HREF, 1), F.regexp_extract(attrs, HREF, 2), F.regexp_extract(attrs, HREF, 3)
-        )
-        href = F.when(attrs.rlike(HREF), decode_entities(raw_href))
+        # attributes are read one by one, so that a value which looks like one doesn't count
+        each = F.regexp_extract_all(attrs, F.lit(ATTRIBUTE), 0)
+        named = F.get(F.filter(each, lambda x: F.lower(F.regexp_extract(x, ATTRIBUTE, 1)) == "href"), F.lit(0))
+        href = decode_entities(F.concat(*(F.regexp_extract(named, ATTRIBUTE, k) for k in (2, 3, 4))))
         pieces = F.transform(F.split(inner, TAG, -1), lambda p: strip_space(decode_entities(p)))
         text = F.array_join(F.filter(pieces, lambda p: p != ""), "")
         return F.struct(href.alias("href"), text.alias("texto"))

@@ -65,3 +65,21 @@ def report(metrics_with_expected: DataFrame) -> DataFrame:
         nothing.alias("esperado"), F.coalesce(F.bool_and("passou"), F.lit(True)).alias("passou"),
     )
     return per_check.unionByName(per_table).unionByName(overall)
+
+
+def repeated_keys(history: dict[str, DataFrame]) -> DataFrame:
+    """Per table and year: keys that more than one row holds, and how many rows hold them.
+
+    Loads replace by key but never drop repeated rows, so these are to be watched.
+    """
+    parts = []
+    for name, df in history.items():
+        rows = df.where(F.col("nu_ano_censo").isNotNull()).groupBy("nu_ano_censo", "co_entidade").agg(F.count(F.lit(1)).alias("n"))
+        again = (F.col("n") > 1) & F.col("co_entidade").isNotNull()
+        parts.append(
+            rows.groupBy("nu_ano_censo").agg(
+                F.count_if(again).alias("chaves_repetidas"),
+                F.coalesce(F.sum(F.when(again, F.col("n"))), F.lit(0).cast("long")).alias("linhas_repetidas"),
+            ).select(F.lit(name).alias("tabela"), "nu_ano_censo", "chaves_repetidas", "linhas_repetidas")
+        )
+    return reduce(DataFrame.unionByName, parts)

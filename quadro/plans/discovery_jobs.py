@@ -38,9 +38,7 @@ def release_discovery(spark: SparkSession, root: str, base: str = links.DEFAULT_
 def archive_member_routing(spark: SparkSession, root: str) -> DataFrame:
     """The member file feeding each table in every archive; NULL marks a missing one."""
     routes = archives.route_members(read_table(spark, root, "zip_membros"))
-    missing = routes.where(F.col("membro").isNull()).select("zip_id", "tabela").limit(1000).collect()
-    for row in missing:
-        log.error("archive %s has no member for table %s", row.zip_id, row.tabela)
+    archives.report_missing(routes)
     return routes
 
 

@@ -118,7 +118,10 @@ def sequential_batch_replay(spark: SparkSession, root: str) -> DataFrame:
     spec = SPECS["matriculas"]
     history = read_history(spark, root)["matriculas"]
     batch = read_batches(spark, root)["matriculas"].withColumnRenamed("_loaded_at", "_landed_at")
-    typed = typed_batch(batch, spec, keep=("_landed_at",))
+    # written first, so that rows which a later landing replaces are checked too
+    staged = f"{new_work_dir(spark, 'sequential')}/typed"
+    typed_batch(batch, spec, keep=("_landed_at",)).write.parquet(staged)
+    typed = spark.read.parquet(staged)
     landed = typed.withColumn("_loaded_at", F.col("_landed_at"))
     return replay_landings(history, landed, KEYS, "_landed_at")
 
@@ -203,3 +206,8 @@ def keyed_layout(spark: SparkSession, root: str) -> DataFrame:
      .write.mode("overwrite").partitionBy("nu_ano_censo").parquet(path))
     stored = spark.read.schema(schools.schema).parquet(path)
     return stored.select(*schools.columns)
+
+
+def silver_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """How many keys repeat in each silver table and year, and the rows that hold them."""
+    return quality.repeated_keys(read_history(spark, root))

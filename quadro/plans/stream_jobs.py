@@ -1,8 +1,7 @@
 """Streaming jobs over stored tables read as append-only file streams.
 
-A stored table ``<name>.parquet`` in a data folder is streamed by pointing the
-file source at the folder with a file-name filter; new files matching it are
-picked up as they arrive.
+A stored table ``<name>.parquet`` may be one file or a folder of part files; new
+part files are picked up as they arrive.
 """
 
 from __future__ import annotations
@@ -18,19 +17,17 @@ from quadro.streaming import gold as gold_stream
 from quadro.streaming import landing, quality, upsert
 
 
-def table_stream(spark: SparkSession, folder: str, pattern: str, schema) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", 16)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """Stream the stored table ``name`` of ``folder``.
 
+    The file source takes a single file only by a pattern, so the last letter is
+    written as one.
+    """
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
-def history_streams(spark: SparkSession, folder: str, patterns: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    patterns = patterns or {n: f"{HISTORY_TABLE[n]}*.parquet" for n in TABLE_ORDER}
-    return {n: table_stream(spark, folder, patterns[n], SPECS[n].silver_schema) for n in TABLE_ORDER}
+
+def history_streams(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {n: table_stream(spark, folder, HISTORY_TABLE[n], SPECS[n].silver_schema) for n in TABLE_ORDER}
 
 
 def streaming_dq_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +46,7 @@ def streaming_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply the enrolment batch as it streams in, landing by landing, to the history."""
     work = new_work_dir(spark, "stream-upsert")
     table = bootstrap_silver(spark, root, work, ["matriculas"])["matriculas"]
-    stream = table_stream(spark, root, "matricula_lote*.parquet", SPECS["matriculas"].raw_schema)
+    stream = table_stream(spark, root, "matricula_lote", SPECS["matriculas"].raw_schema)
     return upsert.run_upsert(spark, table, stream, f"{work}/loads", f"{work}/checkpoint")
 
 

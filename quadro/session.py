@@ -51,18 +51,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/quadro/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions.
-
-    A large input already arrives in many splits and is left alone; a small
-    file read as one split would otherwise run on a single core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_time() -> _dt.datetime:
     """The load time stamped on rows a run writes (zone-less, microseconds)."""
     return _dt.datetime.now().replace(tzinfo=None)

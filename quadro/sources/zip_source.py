@@ -50,7 +50,7 @@ class ZipLinesReader(DataSourceReader):
             )
 
         with zipfile.ZipFile(partition.archive) as archive, archive.open(partition.membro) as raw:
-            text = io.TextIOWrapper(raw, encoding=partition.encoding, newline="")
+            text = io.TextIOWrapper(raw, encoding=partition.encoding, newline="\n")
             numbers, texts = [], []
             for number, line in enumerate(_lines(text), start=1):
                 numbers.append(number)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.operators.quality import invalid_year
+from quadro.plans import files
 
 
 def metrics_stream(streams: dict[str, DataFrame]) -> DataFrame:
@@ -45,4 +46,8 @@ def run_metrics(spark: SparkSession, streams: dict[str, DataFrame], out: str, ch
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    # a table of which nothing has arrived has no row yet
+    names = spark.createDataFrame([(n,) for n in streams], "tabela string")
+    schema = "tabela string, total_rows long, null_co_entidade long, invalid_ano long"
+    found = spark.read.schema(schema).parquet(out) if files.exists(spark, out) else spark.createDataFrame([], schema)
+    return names.join(found, "tabela", "left").na.fill(0)

@@ -11,14 +11,12 @@ def land_member(lines: list[str], columns: list[str], aliases: dict[str, str]) -
     """(n_linha, {column: value}) for each kept line, pandas' default CSV rules."""
     text = "\n".join(lines) + "\n"
     frame = pd.read_csv(io.BytesIO(text.encode("latin-1")), sep=";", encoding="latin-1", dtype=str,
-                        on_bad_lines="skip", skip_blank_lines=False, keep_default_na=True)
+                        on_bad_lines="skip", keep_default_na=True)
     frame.columns = [aliases.get(c.strip().upper(), c.strip().upper()) for c in frame.columns]
     out = []
     # pandas drops over-long rows, so line numbers come from the kept raw lines
     header_fields = _count(lines[0])
-    numbers = [i + 1 for i, line in enumerate(lines) if i > 0 and line != "" and _count(line) <= header_fields]
-    blanks = [i for i, line in enumerate(lines) if i > 0 and line == ""]
-    frame = frame.dropna(how="all") if blanks else frame
+    numbers = [i + 1 for i, line in enumerate(lines) if i > 0 and line.strip(" ") != "" and _count(line) <= header_fields]
     assert len(frame) == len(numbers), (len(frame), len(numbers))
     for n, (_, row) in zip(numbers, frame.iterrows()):
         values = {}
