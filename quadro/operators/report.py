@@ -100,3 +100,19 @@ def one_place(value: Column) -> Column:
 def compact_number(value: Column) -> Column:
     """Up to two places without trailing zeros: 12.50 -> '12.5', 100.00 -> '100'."""
     return F.regexp_replace(F.call_function("format_number", value.cast("double"), F.lit("0.##")), ",", "")
+
+
+def report_cards(groups: DataFrame) -> DataFrame:
+    """Numbered wide-table rows as text for display, under their display names."""
+    filled = fill_nulls(groups)
+    counts = {"total_escolas", "total_turmas", "total_matriculas"}
+
+    def shown(column: str) -> Column:
+        value = F.col(column)
+        if column in counts:
+            return thousands(value)
+        if column == "razao_alunos_turma":
+            return one_place(value)
+        return compact_number(value) if column.startswith(("pct_", "media_")) else value
+
+    return display_labels(filled.select(*[shown(c).alias(c) for c in groups.columns]))

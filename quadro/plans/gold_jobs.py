@@ -28,6 +28,11 @@ def top_groups(spark: SparkSession, root: str) -> DataFrame:
     return report.top_k(history_wide_table(spark, root), order, 3)
 
 
+def gold_report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """The three top groups as the dashboard shows them: display names, formatted text, no NULLs."""
+    return report.report_cards(top_groups(spark, root))
+
+
 def gold_ordered(spark: SparkSession, root: str) -> DataFrame:
     """The whole wide table in the published order, numbered 1..n as ``ordem``."""
     order = report.with_tiebreak(report.view_order())

@@ -34,3 +34,9 @@ def header_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Expected, missing and extra columns of every routed header."""
     lines, routes = _inputs(spark, root)
     return csv_lines.header_conformance(lines, routes, SPEC_LIST)
+
+
+def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Landing audit: lines read, kept, blank and over-long in every routed member."""
+    lines, routes = _inputs(spark, root)
+    return csv_lines.landing_summary(lines, routes)

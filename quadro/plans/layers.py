@@ -7,11 +7,13 @@ current files.  ``CREATE OR REPLACE`` makes publishing repeatable.
 
 from __future__ import annotations
 
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quadro.census import GOLD_VIEW, SPECS, TABLE_ORDER
+from quadro.census import BATCH_TABLE, GOLD_VIEW, HISTORY_TABLE, SPECS, TABLE_ORDER
 from quadro.plans.tables import SilverTable
 
 VIEW_SQL = (Path(__file__).parents[1] / "operators" / "wide_table_view.sql").read_text()
@@ -32,6 +34,44 @@ def setup_layers(spark: SparkSession, work: str, reset: bool = True) -> dict[str
     return tables
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make the Parquet data at ``path`` a table that queries find by ``name``.
+
+    An earlier registration is replaced; its files stay, as the table never
+    owns them.  A table that does own its files is not touched: that is an error.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and owns its data")
+        spark.sql(f"DROP TABLE {name}")
+    return spark.catalog.createTable(name, path, source="parquet", schema=spark.read.parquet(path).schema)
+
+
+def describe_table(table: DataFrame) -> DataFrame:
+    """One row per column: coluna, ordem, tipo, linhas of the table and preenchidas (not NULL)."""
+    counts = table.agg(F.count("*").alias("linhas"), *[F.count(c).alias(f"n{k}") for k, c in enumerate(table.columns)])
+    rows = [
+        F.struct(
+            F.lit(c).alias("coluna"), F.lit(k + 1).alias("ordem"), F.lit(kind.removesuffix("_ntz")).alias("tipo"),
+            F.col("linhas"), F.col(f"n{k}").alias("preenchidas"),
+        )
+        for k, (c, kind) in enumerate(table.dtypes)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def layer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Register the stored batches as raw tables and the history as silver tables; describe their columns."""
+    parts = []
+    for layer in LAYERS:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    for layer, stored in (("raw", BATCH_TABLE), ("silver", HISTORY_TABLE)):
+        for name in TABLE_ORDER:
+            table = register_table(spark, f"{layer}.{name}", f"{root.rstrip('/')}/{stored[name]}.parquet")
+            parts.append(describe_table(table).select(F.lit(layer).alias("camada"), F.lit(name).alias("tabela"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _path_table(path: str) -> str:
     return f"parquet.`{path}`"
 

@@ -29,7 +29,7 @@ def bootstrap_silver(spark: SparkSession, root: str, work: str, names=TABLE_ORDE
     return {n: SilverTable(SPECS[n], f"{work}/silver/{n}").create_from(history[n]) for n in names}
 
 
-def _staged_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
+def staged_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Type one landed batch into a staged table; written only if every row passes."""
     spec = SPECS[name]
     path = f"{new_work_dir(spark, 'typed')}/{name}"
@@ -42,15 +42,15 @@ def _staged_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def typed_batch_escolas(spark: SparkSession, root: str) -> DataFrame:
-    return _staged_typed(spark, root, "escolas")
+    return staged_typed(spark, root, "escolas")
 
 
 def typed_batch_turmas(spark: SparkSession, root: str) -> DataFrame:
-    return _staged_typed(spark, root, "turmas")
+    return staged_typed(spark, root, "turmas")
 
 
 def typed_batch_matriculas(spark: SparkSession, root: str) -> DataFrame:
-    return _staged_typed(spark, root, "matriculas")
+    return staged_typed(spark, root, "matriculas")
 
 
 def cast_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -17,23 +17,24 @@ from quadro.plans.load_jobs import bootstrap_silver
 from quadro.plans.tables import SilverTable, rows_of_years, write_partitioned
 from quadro.session import load_time, new_work_dir
 from quadro.sources import archives, csv_lines
+from quadro.sources.csv_files import landed_files
 from quadro.sources.stored import read_batches, read_history, read_table
 
 log = logging.getLogger(__name__)
 
 
-def land_raw(spark: SparkSession, lines: DataFrame, routes: DataFrame, work: str) -> dict[str, int]:
-    """Empty the raw tables, then append every routed table's landed text rows.
+def land_raw(spark: SparkSession, landed: dict[str, DataFrame], work: str) -> dict[str, int]:
+    """Empty all raw tables, then append the ``landed`` text rows of each table given.
 
     Returns the rows landed per table, counted while writing.
     """
     landed_at = load_time()
-    counts = {}
     for name in TABLE_ORDER:
-        spec = SPECS[name]
+        spark.createDataFrame([], SPECS[name].raw_schema).write.mode("overwrite").parquet(f"{work}/raw/{name}")
+    counts = {}
+    for name, rows in landed.items():
         path = f"{work}/raw/{name}"
-        spark.createDataFrame([], spec.raw_schema).write.mode("overwrite").parquet(path)
-        rows = csv_lines.landed_rows(lines, routes, spec).select(*spec.columns)
+        rows = rows.select(*SPECS[name].columns)
         rows = rows.withColumn("_loaded_at", F.lit(landed_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
         obs = Observation(f"raw_{name}")
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
@@ -41,12 +42,31 @@ def land_raw(spark: SparkSession, lines: DataFrame, routes: DataFrame, work: str
     return counts
 
 
+def load_landed(spark: SparkSession, landed: dict[str, DataFrame], tables: dict[str, SilverTable], work: str) -> dict:
+    """Land text rows into raw, then replace silver rows by key, all tables together."""
+    land_raw(spark, landed, work)
+    batches = {n: spark.read.schema(SPECS[n].raw_schema).parquet(f"{work}/raw/{n}") for n in landed}
+    return batch_load.run_load(spark, tables, batches, f"{work}/load")
+
+
 def load_files(spark: SparkSession, lines: DataFrame, routes: DataFrame,
                tables: dict[str, SilverTable], work: str) -> dict:
-    """Land the routed members into raw, then replace silver rows by key, all tables together."""
-    land_raw(spark, lines, routes, work)
-    batches = {n: spark.read.schema(SPECS[n].raw_schema).parquet(f"{work}/raw/{n}") for n in TABLE_ORDER}
-    return batch_load.run_load(spark, tables, batches, f"{work}/load")
+    """Load the routed members from their lines."""
+    return load_landed(spark, {n: csv_lines.landed_rows(lines, routes, SPECS[n]) for n in TABLE_ORDER}, tables, work)
+
+
+def load_csv_paths(spark: SparkSession, paths: dict[str, str], tables: dict[str, SilverTable], work: str) -> DataFrame:
+    """Load CSV files, given as ``{table name: file or folder}``, into the silver ``tables``.
+
+    A delivery may bring only some tables; the others keep their rows.  Unknown
+    names are skipped with a warning.  Returns the load's counts for all tables.
+    """
+    for name in paths.keys() - SPECS.keys():
+        log.warning("unknown table %s is skipped", name)
+    landed = {n: landed_files(spark, paths[n], SPECS[n]) for n in TABLE_ORDER if n in paths}
+    manifest = load_landed(spark, landed, tables, work)
+    untouched = {n: {"path": tables[n].path, "raw_rows": 0, "deleted": 0, "inserted": 0} for n in TABLE_ORDER if n not in landed}
+    return batch_load.load_stats(spark, {"tables": manifest["tables"] | untouched})
 
 
 def incremental_load_files(spark: SparkSession, root: str) -> DataFrame:
