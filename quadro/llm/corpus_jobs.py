@@ -36,12 +36,6 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def training_labels(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts of ``documents`` with their toxicity label, where they have one: doc_id, text, toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return documents.select("doc_id", "text").join(labels, "doc_id")
-
-
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from two thirds of the labelled ones.
 
@@ -50,7 +44,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     learned = documents.where(~in_fold(3, 1))
     languages = fit_language_model(learned)
-    net = fit_toxicity(training_labels(spark, learned, sf_dir), languages)
+    net = fit_toxicity(learned, read_table(spark, sf_dir, "labels"), languages)
     scored = score_toxicity(documents, net, languages)
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
 
