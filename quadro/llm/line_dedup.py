@@ -1,37 +1,30 @@
 """Fuzzy deduplication of lines with DataFrame functions only.
 
-Every line gets a 60-bit SimHash of its normalised words.  Lines whose SimHash
-differs in at most two bits agree in at least two of its four blocks, so
-joining on pairs of blocks finds them all.  Candidates are kept if their edit
-similarity is high enough; of each connected group one line stays.
+Lines are near each other if at most one word in five has to be edited to turn
+one into the other.  Some three words in a row then stay whole, so lines are
+compared if they share one of a few such runs, picked by hash and thus alike in
+both.  Of each connected group one line stays.
 
-The SimHash counts, for each bit, the words whose hash has it set.  Three
-counters share one long, so twenty sums do the work of sixty.
+Each edit of a word flips at most two bits of a parity sketch of the line's
+words.  This spares most comparisons of texts and misses no near line.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.llm.common import written
 from quadro.llm.linking import link_buckets
 
-#: Bits in which the SimHash of near lines may differ, and the blocks it is cut into.
-DISTANCE, BLOCKS = 2, 4
-#: Least share of words that edits leave alone in near lines.
-SIMILAR = 0.8
-#: Letters of the words that the SimHash counts; shorter ones are much the same everywhere.
-LETTERS = 4
-#: Such words that a line needs to be compared with lines that differ.
-FUZZY_WORDS = 4
+#: Near lines have at most one edited word in so many; shorter lines must be equal.
+WORDS_AN_EDIT = 5
+#: Runs of three words by which a line is found.  With a fifth of the words changed
+#: at random, a third of both lines' runs are common: one pair in 150 shares none of 12.
+RUNS = 12
 
-_LANE = 20  # bits of a counter: enough for lines of half a million words
-_LANES = sum(1 << k for k in range(0, 60, _LANE))
-_BLOCK = 60 // BLOCKS
+_SKETCH = 55  # bits of the parity sketch; eight more hold the number of words
+_MOST = 255
 
 
 def normalised(line: Column) -> Column:
@@ -39,37 +32,46 @@ def normalised(line: Column) -> Column:
     return F.regexp_replace(F.lower(line), r"[\p{P}\p{N}\p{S}]+", "")
 
 
-def simhash(counts: list[Column], words: Column) -> Column:
-    """The bits that more than half of ``words`` have, from the packed counters."""
-    top = 1 << (_LANE - 1)
-    # adding this lifts exactly the counters above half to their top bit
-    lift = F.lit(_LANES) * (F.lit(top - 1) - F.floor(words / 2))
-    bits = [
-        F.shiftleft(F.shiftrightunsigned((n + lift).bitwiseAND(F.lit(_LANES * top)), _LANE - 1), k)
-        for k, n in enumerate(counts)
-    ]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+def word_runs(hashes: Column) -> Column:
+    """Hashes of the runs of three words by which a line is found, from its words' ``hashes``."""
+    at = lambda k: F.get(hashes, k)
+    runs = F.transform(F.slice(hashes, 1, F.size(hashes) - 2), lambda h, k: F.xxhash64(h, at(k + 1), at(k + 2)))
+    # an edit in the middle of five words leaves no run of three
+    around = F.array(F.xxhash64(at(F.lit(0)), at(F.lit(1)), at(F.lit(3)), at(F.lit(4))))
+    runs = F.when(F.size(hashes) == 5, F.concat(runs, around)).otherwise(runs)
+    return F.when(F.size(hashes) >= WORDS_AN_EDIT, F.slice(F.sort_array(F.array_distinct(runs)), 1, RUNS))
+
+
+def sketch(hashes: Column) -> Column:
+    """The parity of the words with each remainder, and above it the number of words."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(_SKETCH)).cast("int"))
+    parity = F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+    return F.shiftleft(F.least(F.size(hashes), F.lit(_MOST)).cast("long"), _SKETCH).bitwiseOR(parity)
+
+
+def may_be_near(a: Column, b: Column) -> Column:
+    """Whether lines with the sketches ``a`` and ``b`` can be near; true for all that are."""
+    words = [F.shiftrightunsigned(x, _SKETCH) for x in (a, b)]
+    edits = F.floor(F.greatest(*words) / WORDS_AN_EDIT)
+    flipped = F.bit_count(a.bitwiseXOR(b).bitwiseAND(F.lit((1 << _SKETCH) - 1)))
+    return (F.abs(words[0] - words[1]) <= edits) & (flipped <= 2 * edits)
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
-    """One row for each line with words: row, doc_id, line_no (from 0), line, words, mark.
+    """One row for each line with words: row, doc_id, line_no (from 0), line, mark, runs, text.
 
-    ``line`` identifies the normalised line by a 64-bit hash of its words in
-    their places; ``words`` counts those in its SimHash, ``mark``.  ``row`` tells repeated ids apart.
+    ``line`` identifies the normalised line by a 64-bit hash of its words.  ``text``
+    has one character for each word, so that its edit distance is one of words.
+    ``row`` tells repeated ids apart.
     """
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     lines = numbered.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.select("row", "doc_id", "line_no", F.posexplode(F.split(normalised(F.col("line")), r"\s+")).alias("at", "word"))
-    hashed = words.where("word != ''").select(
-        "row", "doc_id", "line_no", "at", F.xxhash64("word").alias("h"), (F.length("word") >= LETTERS).alias("long")
-    )
-    # a line may begin with a space, so places count from its first word
-    hashed = hashed.withColumn("placed", F.xxhash64("h", F.when(F.col("at") > 0, F.col("at")).otherwise(0)))
-    hashed = hashed.withColumn("bits", F.when(F.col("long"), F.col("h")).otherwise(0))
-    counts = [F.sum(F.shiftrightunsigned("bits", k).bitwiseAND(F.lit(_LANES))).alias(f"n{k}") for k in range(_LANE)]
-    summed = hashed.groupBy("row", "doc_id", "line_no").agg(F.bit_xor("placed").alias("line"), F.count_if("long").alias("words"), *counts)
-    mark = simhash([F.col(f"n{k}") for k in range(_LANE)], F.col("words"))
-    return summed.select("row", "doc_id", "line_no", "line", "words", mark.alias("mark"))
+    place = ["row", "doc_id", "line_no"]
+    words = lines.select(*place, F.array_remove(F.split(normalised(F.col("line")), r"\s+"), "").alias("words"))
+    hashed = words.where("size(words) > 0").select(*place, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    hashes = F.col("hashes")
+    text = F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
+    return hashed.select(*place, F.xxhash64(hashes).alias("line"), sketch(hashes).alias("mark"), word_runs(hashes).alias("runs"), text.alias("text"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -81,34 +83,21 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     digits and marks only are in no group and not listed.
     """
     lines = written(document_lines(documents), "lines")
-    distinct = lines.where(f"words >= {FUZZY_WORDS}").groupBy("line").agg(F.min("mark").alias("mark"))
-    block = [F.shiftrightunsigned("mark", k * _BLOCK).bitwiseAND(F.lit((1 << _BLOCK) - 1)) for k in range(BLOCKS)]
-    keys = [
-        reduce(lambda key, b: F.shiftleft(key, _BLOCK).bitwiseOR(block[b]), chosen, F.lit(n).cast("long"))
-        for n, chosen in enumerate(combinations(range(BLOCKS), BLOCKS - DISTANCE))
-    ]
-    members = distinct.select(F.explode(F.array(*keys)).alias("bucket"), F.col("line").alias("id"), "mark")
+    distinct = lines.where("runs IS NOT NULL").groupBy("line").agg(F.first("mark").alias("mark"), F.first("runs").alias("runs"))
+    members = distinct.select(F.explode("runs").alias("bucket"), F.col("line").alias("id"), "mark")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Pairs of lines whose texts are alike; each line's text is read once, from one of its documents."""
+        """Pairs of lines whose texts are alike."""
         ids = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        places = lines.join(ids, "line").groupBy("line").agg(F.min_by(F.struct("doc_id", "line_no"), F.struct("doc_id", "row", "line_no")).alias("p"))
-        places = places.select("line", "p.*").where("doc_id IS NOT NULL")
-        source = documents.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id")
-        words = F.split(normalised(F.element_at(F.split("text", "\n"), F.col("line_no") + 1)), r"\s+")
-        # one character for each word makes the edit distance one of words
-        text = F.array_join(F.transform(words, lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
-        texts = written(source.select("line", text.alias("text")).groupBy("line").agg(F.min("text").alias("text")), "line-texts")
+        texts = written(lines.join(ids, "line").groupBy("line").agg(F.min("text").alias("text")), "line-texts")
         left, right = (texts.select(F.col("line").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-        longest = F.greatest(F.length("a_text"), F.length("b_text"))
-        edits = F.floor(longest * (1 - SIMILAR)).cast("int")
+        edits = F.floor(F.greatest(F.length("a_text"), F.length("b_text")) / WORDS_AN_EDIT).cast("int")
         both = pairs.join(left, "a").join(right, "b").withColumn("most", edits)
         close = F.abs(F.length("a_text") - F.length("b_text")) <= F.col("most")
         return both.where(close & (F.expr("levenshtein(a_text, b_text, most)") >= 0)).select("a", "b")
 
-    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= DISTANCE
-    linked = link_buckets(members, near, similar)
-    grouped = lines.join(linked.withColumnRenamed("id", "line"), "line", "left").withColumn("group", F.coalesce("component", "line"))
+    linked = link_buckets(members, may_be_near, similar)
+    grouped = lines.drop("mark", "runs", "text").join(linked.withColumnRenamed("id", "line"), "line", "left").withColumn("group", F.coalesce("component", "line"))
     place = F.struct("doc_id", "row", "line_no")
     # written, so that the join below may split a very common line's rows over tasks
     groups = written(grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("group_lines")), "line-groups")

@@ -189,6 +189,20 @@ def test_lines_keep_one_of_equal_and_near_ones(spark, empty):
     assert repeated_lines(empty).count() == 0 and without_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_near(spark):
+    rows = []
+    for k in range(300):
+        # made-up lines; every word of five may be another in the copy
+        words = sentence(5 + k % 60).split()
+        copy = list(words)
+        for at in RANDOM.sample(range(len(words)), len(words) // 5):
+            copy[at] = f"{copy[at]}changed"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(copy))]
+    found = {r.doc_id: r.first_doc_id for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[2 * k + 1] == 2 * k for k in range(300)) >= 295
+    assert all(found[2 * k] == 2 * k for k in range(300))
+
+
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License."),
