@@ -14,6 +14,7 @@ bounded by the open windows, and a task that is run again packs alike.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -43,12 +44,15 @@ class WordTokens(RememberedTokens):
     """Token ids for a tokenizer that drops white space and never joins words.
 
     Such a tokenizer gives a stretch between white space the same ids wherever it
-    stands, and one of ASCII letters ends at the next ASCII sign.
+    stands, and one of ASCII letters ends at the next ASCII sign.  Only added tokens,
+    such as an end-of-text mark, go across; texts that have one are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = "|".join(added) or r"[^\s\S]"
         ends = [k for token, k in self._tokenizer.get_vocab().items() if token.endswith("</w>")]
         self._ends = np.isin(np.arange(self._tokenizer.get_vocab_size()), ends)
 
@@ -60,6 +64,17 @@ class WordTokens(RememberedTokens):
         after[1:] = _LETTER[raw[:-1]] & _SIGN[raw[1:]]
         return ~_SPACE[raw], after
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        whole = pc.fill_null(pc.match_substring_regex(texts, self._added, ignore_case=True), False)
+        at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        if not len(at):
+            return super().encode(texts)
+        ids, cuts = super().encode(pc.if_else(whole, pa.scalar("", texts.type), texts))
+        found, size = self._apart(texts.take(pa.array(at)).to_pylist())
+        sizes = np.diff(cuts)
+        sizes[at] = size
+        return np.insert(ids, np.repeat(cuts[at], size), found), np.concatenate([[0], np.cumsum(sizes)])
+
     def encode_new(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words = [s.strip(" \n") for s in stretches]
         plain = np.array([w.isalpha() for w in words], bool)
