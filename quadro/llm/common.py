@@ -75,7 +75,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 class RunHasher:
     """64-bit hashes of runs of bytes in many texts, without a Python loop over them.
 
-    Each run's bytes are read as digits of a number in an odd base; dividing by
+    Each run's bytes, plus one so that NUL counts, are read as digits of a number in an odd base; dividing by
     the base's power at its start makes the value independent of where it stands.
     """
 
@@ -102,7 +102,7 @@ class RunHasher:
         starts = np.flatnonzero(first)
         if not len(starts):
             return starts, np.zeros((0, 1 + (stem > 0)), np.uint64)
-        digits = np.where(inside, raw, 0) * self._up[: len(raw)]
+        digits = np.where(inside, raw + np.uint64(1), np.uint64(0)) * self._up[: len(raw)]
         sums = [np.add.reduceat(digits, starts)]
         if stem:
             short, going = digits[starts], np.ones(len(starts), bool)
