@@ -203,6 +203,14 @@ def test_lines_with_a_fifth_of_their_words_changed_are_near(spark):
     assert all(found[2 * k] == 2 * k for k in range(300))
 
 
+def test_lines_of_rows_without_an_id_are_compared(spark):
+    # made-up lines; the copy with a changed word is elsewhere
+    line = "one two three four five six seven eight nine ten"
+    rows = [(None, line), (1, line), (2, line.replace("five", "changed"))]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.group_lines for r in found] == [3, 3, 3]
+
+
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License."),
