@@ -95,6 +95,19 @@ class LanguageModel:
         return names, np.where(letters, score, 0.0), close & letters
 
 
+    def strangeness(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The loss of each text's average n-gram to the nearest codeword, and the text's length class.
+
+        N-grams of no learned language say little for either side of a bit, so
+        their texts lie far from every codeword.
+        """
+        grams, bounds = gram_buckets(texts)
+        count = np.maximum(np.diff(bounds), 1)
+        margins = segment_sums(self.weights[grams], bounds) / count[:, None]
+        losses = np.logaddexp(0, -margins[:, None, :] * self.codes[None]).sum(2)
+        return losses.min(1), np.log2(count).astype(np.int32)
+
+
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Learn from every row of ``labelled`` (text, lang) that has both.
 
@@ -149,17 +162,51 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, schema)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``documents`` whose text has a language; null and letterless texts go.
+def loss_limits(labelled: DataFrame, model: LanguageModel) -> dict[int, float]:
+    """For each length class the largest strangeness of a labelled text.
 
-    A text between two languages is kept: it is text all the same.
+    Each half of ``labelled`` (text, lang) is judged by a model of the other one, as
+    new texts are stranger than learned ones, and all by ``model``, so that all stay.
+    There are no limits if the halves do not hold the same languages.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    halves = [rows.where(F.pmod(F.xxhash64("text"), F.lit(2)) == k) for k in (0, 1)]
+    models = [fit_language_model(half) for half in halves]
+    if models[0].languages != models[1].languages or not models[0].languages:
+        return {}
+    limits: dict[int, float] = {}
+    for part, judging in zip((*halves, rows), (models[1], models[0], model), strict=True):
+        shared = labelled.sparkSession.sparkContext.broadcast(judging)
+
+        def judge(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for step in text_steps(batch):
+                    loss, size = shared.value.strangeness(step.column("text"))
+                    yield pa.RecordBatch.from_pydict({"size": size, "loss": loss.astype(np.float64)})
+
+        for size, loss in part.select("text").mapInArrow(judge, "size int, loss double").groupBy("size").agg(F.max("loss")).collect():
+            limits[size] = max(loss + 1e-3, limits.get(size, 0.0))  # sums may round differently
+    return limits
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel, limits: dict[int, float]) -> DataFrame:
+    """The rows of ``documents`` whose text is in a learned language; null and letterless texts go.
+
+    A text stranger than ``limits`` allow for its length goes too; lengths without
+    a limit are all kept, and so are all texts with letters if no language was
+    learned.  A text between two languages is kept: it is text all the same.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((model, limits))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, most = shared.value
         for batch in batches:
             for step in text_steps(batch):
-                names, _, _ = shared.value.predict(step.column("text"))
-                yield step.filter(pa.array([name != UNKNOWN for name in names]))
+                texts = step.column("text")
+                kept = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+                if known.languages and most:
+                    loss, size = known.strangeness(texts)
+                    kept = kept & (loss <= np.array([most.get(k, np.inf) for k in size.tolist()]))
+                yield step.filter(pa.array(kept))
 
     return documents.mapInArrow(keep, documents.schema)
