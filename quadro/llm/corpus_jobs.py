@@ -14,6 +14,7 @@ from quadro.llm.line_dedup import repeated_lines
 from quadro.llm.minhash_dedup import near_duplicates
 from quadro.llm.packing import pack_documents
 from quadro.llm.sentencepiece_codec import decode_texts, encode_texts
+from quadro.llm.token_alignment import align_tokens, score_links
 from quadro.llm.toxicity import fit_toxicity, score_toxicity
 from quadro.llm.vector_search import nearest_vectors
 from quadro.sources.stored import read_table
@@ -92,3 +93,9 @@ def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every line of every document the group of near-equal lines it is in and whether it stays."""
     found = repeated_lines(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "line_no", "group_lines", "first_doc_id", "kept")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document how its tokens by two vocabularies align, and how common the linked pairs are."""
+    documents = read_table(spark, sf_dir, "documents")
+    return score_links(align_tokens(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")))
