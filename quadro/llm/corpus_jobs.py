@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.llm.exact_dedup import exact_duplicates
+from quadro.llm.jaccard_join import similar_documents
 from quadro.llm.kd_sharding import shard_documents
 from quadro.llm.language_id import fit_language_model, identify_languages
 from quadro.llm.line_dedup import repeated_lines
@@ -99,3 +100,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document how its tokens by two vocabularies align, and how common the linked pairs are."""
     documents = read_table(spark, sf_dir, "documents")
     return score_links(align_tokens(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")))
+
+
+def shingle_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document the size of its shingle set and the documents it is linked with by near-equal sets."""
+    return similar_documents(read_table(spark, sf_dir, "documents"))

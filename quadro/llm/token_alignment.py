@@ -16,8 +16,7 @@ to the documents in slices of a fixed size, one at a time.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,37 +32,45 @@ from quadro.llm.tokens import RememberedTokens, gathered
 
 #: Id pairs whose counts are sent to the executors at a time: 17 bytes each.
 SLICE = 2_000_000
+#: Characters of new stretches that are tokenized at a time, and ids or stretches whose digits are hashed at a time.
+JOINED, HASHED = 200_000, 50_000
 #: An id pair is one number: the first tokenizer's id times this, plus the second's.
 _WIDE = 1 << 31
 #: Bytes that may end white space beyond ASCII begin with these.
 _MAYBE_BLANK = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def shared_cuts(a_ends: Sequence[int], b_ends: Sequence[int]) -> list[int]:
-    """The ends that both ascending sequences have, by divide and conquer."""
-    found, open_parts = [], [(0, len(a_ends), 0, len(b_ends))]
-    while open_parts:
-        a_from, a_to, b_from, b_to = open_parts.pop()
-        middle = (a_from + a_to) // 2
+def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
+    """Which of the ascending ends ``a_ends`` are also in ``b_ends``, by divide and conquer.
+
+    All open intervals take their next step at once.
+    """
+    shared = np.zeros(len(a_ends), bool)
+    low, high, step = np.array([0]), np.array([len(a_ends)]), np.array([0])
+    while True:
+        some = (step < high - low) & (len(b_ends) > 0)
+        low, high, step = low[some], high[some], step[some]
+        if not len(low):
+            return shared
         # outwards from the middle: middle, middle - 1, middle + 1, ...
-        for step in range(a_to - a_from):
-            k = middle + (step + 1) // 2 * (-1 if step % 2 else 1)
-            at = bisect_left(b_ends, a_ends[k], b_from, b_to)
-            if at < b_to and b_ends[at] == a_ends[k]:
-                found.append(a_ends[k])
-                open_parts += [(a_from, k, b_from, at), (k + 1, a_to, at + 1, b_to)]
-                break
-    return sorted(found)
-
-
-def links(a_ends: Sequence[int], b_ends: Sequence[int]) -> list[tuple[int, int]]:
-    """Places of all tokens of both sequences whose byte ranges overlap."""
-    found, a, b = [], 0, 0
-    while a < len(a_ends) and b < len(b_ends):
-        found.append((a, b))
-        reached = min(a_ends[a], b_ends[b])
-        a, b = a + (a_ends[a] == reached), b + (b_ends[b] == reached)
-    return found
+        k = (low + high) // 2 + np.where(step % 2, -1, 1) * ((step + 1) // 2)
+        at = np.minimum(np.searchsorted(b_ends, a_ends[k]), len(b_ends) - 1)
+        hit = b_ends[at] == a_ends[k]
+        shared[k[hit]] = True
+        low, high = (np.concatenate(x) for x in ((low[~hit], low[hit], k[hit] + 1), (high[~hit], k[hit], high[hit])))
+        step = np.concatenate([step[~hit] + 1, np.zeros(2 * hit.sum(), np.int64)])
+
+
+def merged(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
+    """All ends of both sequences in order, each once."""
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    return ends[np.append(True, ends[1:] != ends[:-1])[: len(ends)]]
+
+
+def links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all tokens of both sequences whose byte ranges overlap; each overlap ends where one of them does."""
+    ends = merged(a_ends, b_ends)
+    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
 def byte_letters() -> dict[str, int]:
@@ -73,6 +80,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+class _Spelled:
+    """The bytes of all tokens of a vocabulary."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.size = np.array([len(t) for t in tokens], np.int64)
+        self.at = np.cumsum(self.size) - self.size
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def text(self, ids: np.ndarray) -> bytes:
+        return gathered(self.bytes, self.at[ids], self.size[ids]).tobytes()
+
+
 class AlignedStretches(RememberedTokens):
     """Tokens, groups and links of every stretch met so far; a text is a sequence of their numbers."""
 
@@ -81,19 +100,24 @@ class AlignedStretches(RememberedTokens):
         self._a.encode_special_tokens = True
         letters = byte_letters()
         size = self._a.get_vocab_size()
-        self._a_bytes = [bytes(letters.get(c, 0) for c in self._a.id_to_token(k)) for k in range(size)]
+        self._a_spelled = _Spelled([bytes(letters.get(c, 0) for c in self._a.id_to_token(k)) for k in range(size)])
         self._b = model = SentencePieceProcessor(model_file=pieces)
         spelled = [model.id_to_piece(k) for k in range(model.get_piece_size())]
-        self._b_bytes = [bytes([int(p[3:5], 16)]) if model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(spelled)]
+        self._b_spelled = _Spelled(
+            [bytes([int(p[3:5], 16)]) if model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(spelled)]
+        )
+        #: Each id in digits, and what stands after it: the next id, the other tokenizer's ids, the next group, or nothing.
+        most = max(size, len(spelled))
+        self.digits = _Spelled([b"%d%s" % (k, mark) for k in range(most) for mark in (b",", b"|", b";", b"")])
         super().__init__()
 
     def _forget(self) -> None:
         super()._forget()
-        #: Of each stretch: its groups as text, counts (tokens of each, groups, links), links, and whether the bytes agree.
-        self.groups: list[bytes] = []
-        self.counts = np.zeros((0, 4), np.int64)
-        self.pairs, self.pair_at = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.whole = np.zeros(0, bool)
+        #: Of each stretch: whether the bytes agree, and the numbers of tokens of each kind, groups and links.
+        self.whole, self.counts = np.zeros(0, bool), np.zeros((0, 4), np.int32)
+        #: The ids of its groups as places in ``digits``, and its linked pairs.
+        self.items, self.pairs = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.item_at, self.pair_at = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def prepared(self, texts: pa.Array) -> pa.Array:
         """A space goes before each text that is not empty."""
@@ -109,36 +133,71 @@ class AlignedStretches(RememberedTokens):
         return np.ones(len(raw), bool), first
 
     def encode_new(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        number = len(self.groups) + np.arange(len(stretches))
-        a_ids = [e.ids for e in self._a.encode_batch(stretches, add_special_tokens=False)]
-        # the library adds the space that a stretch begins with; one of spaces only needs a word before it
-        blank = [not s.strip(" ") for s in stretches]
-        word = len(self._b.encode("a"))
-        b_ids = self._b.encode(["a" + s if x else s[1:] for s, x in zip(stretches, blank, strict=True)], num_threads=1)
-        counts, pairs, sizes, whole = [], [], [], []
-        for text, a, b, spaces in zip(stretches, a_ids, b_ids, blank, strict=True):
-            b = b[word:] if spaces else b
-            a_parts, b_parts = [self._a_bytes[k] for k in a], [self._b_bytes[k] for k in b]
-            whole.append(b"".join(a_parts) == text.encode() == b"".join(b_parts))
-            a_ends, b_ends = (np.cumsum([len(x) for x in parts], dtype=np.int64).tolist() for parts in (a_parts, b_parts))
-            cuts = shared_cuts(a_ends, b_ends)
-            a_cuts, b_cuts = ([0, *(bisect_left(ends, c) + 1 for c in cuts)] for ends in (a_ends, b_ends))
-            self.groups.append(
-                b";".join(
-                    b"%s|%s" % (",".join(map(str, a[i:j])).encode(), ",".join(map(str, b[k:m])).encode())
-                    for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:], strict=False)
-                )
-            )
-            linked = [a[i] * _WIDE + b[k] for i, k in links(a_ends, b_ends)]
-            pairs += linked
-            sizes.append(len(linked))
-            counts.append((len(a), len(b), len(cuts), len(linked)))
-        self.pair_at = np.append(self.pair_at, len(self.pairs) + np.cumsum(sizes, dtype=np.int64) - sizes)
-        self.pairs = np.append(self.pairs, np.array(pairs, np.int64))
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64).reshape(-1, 4)])
-        self.whole = np.append(self.whole, whole)
+        number = len(self.whole) + np.arange(len(stretches))
+        # side by side, stretches have the tokens they have alone; one that ends a text with white space may not
+        alone = [s[-1].isspace() for s in stretches]
+        joined = np.flatnonzero(~np.array(alone))
+        step = np.cumsum([len(stretches[k]) for k in joined]) // JOINED
+        parts = np.split(joined, np.flatnonzero(np.diff(step)) + 1) if len(joined) else []
+        parts += [np.array([k]) for k in np.flatnonzero(alone)]
+        found = [x for part in parts for x in self._aligned([stretches[k] for k in part])]
+        order = np.argsort(np.concatenate(parts), kind="stable")
+        counts, items, pairs = (np.concatenate([x[k] for x in found]) for k in range(3))
+        sizes = counts[:, 0] + counts[:, 1], counts[:, 3]
+        for name, pool, size in (("item", items, sizes[0]), ("pair", pairs, sizes[1])):
+            held = getattr(self, f"{name}s")
+            at = len(held) + np.cumsum(size, dtype=np.int64) - size
+            setattr(self, f"{name}s", np.concatenate([held, pool]))
+            setattr(self, f"{name}_at", np.concatenate([getattr(self, f"{name}_at"), at[order]]))
+        self.counts = np.concatenate([self.counts, counts[order].astype(np.int32)])
+        self.whole = np.concatenate([self.whole, counts[order, 0] > 0])
         return number.astype("<u4"), np.ones(len(number), np.int64)
 
+    def digests(self, numbers: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """SHA-256 of the groups of each text, a sequence of stretches; '' for one without any."""
+        found = []
+        for start, end in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
+            digest = hashlib.sha256()
+            for at in range(start, end, HASHED):
+                part = numbers[at : min(at + HASHED, end)]
+                items = gathered(self.items, self.item_at[part], self.counts[part, :2].sum(1, dtype=np.int64))
+                if at + HASHED >= end:
+                    items[-1] += 1  # nothing stands after the last id
+                for k in range(0, len(items), HASHED):
+                    digest.update(self.digits.text(items[k : k + HASHED]))
+            found.append(digest.hexdigest() if end > start else "")
+        return found
+
+    def _aligned(self, stretches: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Counts, items and pairs of neighbouring ``stretches``; none for one whose bytes a tokenizer changes."""
+        text = "".join(stretches)
+        raw = text.encode()
+        a = np.array(self._a.encode(text, add_special_tokens=False).ids, np.int64)
+        if text.strip(" "):  # the library adds the space that the text begins with
+            b = np.array(self._b.encode(text[1:]), np.int64)
+        else:
+            b = np.array(self._b.encode("a" + text)[len(self._b.encode("a")) :], np.int64)
+        same = self._a_spelled.text(a) == raw == self._b_spelled.text(b)
+        a_ends, b_ends = np.cumsum(self._a_spelled.size[a]), np.cumsum(self._b_spelled.size[b])
+        ends = np.cumsum([len(s) if s.isascii() else len(s.encode()) for s in stretches])
+        if not same or not (np.isin(ends, a_ends) & np.isin(ends, b_ends)).all():
+            if len(stretches) == 1:
+                return [(np.zeros((1, 4), np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))]
+            half = len(stretches) // 2
+            return self._aligned(stretches[:half]) + self._aligned(stretches[half:])
+        cut = shared_cuts(a_ends, b_ends)
+        cuts = a_ends[cut]
+        last = np.isin(b_ends, cuts)
+        # a group has the first tokenizer's ids and then the second's
+        a_place = np.arange(len(a)) + np.searchsorted(b_ends, np.append(0, cuts)[np.searchsorted(cuts, a_ends)], "right")
+        b_place = np.arange(len(b)) + np.searchsorted(a_ends, cuts[np.searchsorted(cuts, b_ends)], "right")
+        items = np.zeros(len(a) + len(b), np.int32)
+        items[a_place], items[b_place] = 4 * a + cut, 4 * b + 2 * last
+        a_link, b_link = links(a_ends, b_ends)
+        every = (a_ends, b_ends, cuts, merged(a_ends, b_ends))
+        counts = np.stack([np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in every], 1)
+        return [(counts, items, a[a_link] * _WIDE + b[b_link])]
+
 
 _WORKER: dict[tuple[str, str], AlignedStretches] = {}
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
@@ -168,12 +227,8 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
                 numbers = numbers[np.repeat(good, np.diff(bounds))]
                 size = np.where(good, np.diff(bounds), 0)
                 bounds = np.concatenate([[0], np.cumsum(size)])
-                groups = known.groups
-                digests = [
-                    hashlib.sha256(b";".join([groups[k] for k in numbers[i:j].tolist()])).hexdigest() if j > i else ""
-                    for i, j in zip(bounds.tolist(), bounds[1:].tolist(), strict=False)
-                ]
-                counts = known.counts[numbers]
+                counts = known.counts[numbers].astype(np.int64)
+                digests = known.digests(numbers, bounds)
                 linked = gathered(known.pairs, known.pair_at[numbers], counts[:, 3])
                 sums = [segment_sums(counts[:, k], bounds) for k in range(4)]
                 document = np.repeat(np.arange(len(size)), sums[3])

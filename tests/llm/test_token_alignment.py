@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -22,10 +23,11 @@ def test_cuts_and_links_equal_all_comparisons():
     for _ in range(300):
         end = rng.randint(1, 40)
         a, b = (sorted({*rng.sample(range(1, end + 1), rng.randint(0, end)), end}) for _ in "ab")
-        assert shared_cuts(a, b) == sorted({*a} & {*b})
+        assert np.array(a)[shared_cuts(np.array(a), np.array(b))].tolist() == sorted({*a} & {*b})
         over = [(i, k) for i in range(len(a)) for k in range(len(b)) if max([0, *a][i], [0, *b][k]) < min(a[i], b[k])]
-        assert links(a, b) == over
-    assert shared_cuts([], [1]) == shared_cuts([1], []) == []
+        assert list(zip(*links(np.array(a), np.array(b)), strict=True)) == over
+    none, one = np.zeros(0, int), np.array([1])
+    assert (shared_cuts(none, one).tolist(), shared_cuts(one, none).tolist()) == ([], [False])
 
 
 @pytest.fixture(scope="module")
