@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.llm.common import RunHasher, mixed, segment_sums, text_steps, utf8_bytes, written
-from quadro.llm.linking import components, link_buckets
+from quadro.llm.linking import components, in_shared_buckets, link_buckets
 
 #: Words of a shingle, and the least similarity of linked documents in hundredths.
 SHINGLE, SIMILAR = 3, 90
@@ -198,8 +198,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     sizes = sets.where(F.col("size") < HEAVY).groupBy("size").agg(F.count("*"), F.sum("scanned")).collect()
     start = heavy_from({size: (n, scanned) for size, n, scanned in sizes})
     entries = sets.where(F.col("size") >= needed(start)).select(F.explode("rare").alias("bucket"), "id")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = written(entries.join(shared, "bucket").join(sets.select("id", "mark"), "id").select("bucket", "id", "mark"), "list-entries")
+    members = in_shared_buckets(entries).join(sets.select("id", "mark"), "id").select("bucket", "id", "mark")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Pairs whose whole sets are near enough; these are made again from the texts."""
@@ -225,14 +224,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def whole_sets(documents: DataFrame) -> DataFrame:
-    """Per row of ``documents`` the hash of its set, as in :func:`signed_sets`, and its shingles."""
+    """Per row of ``documents`` the hash of its set, as in :func:`signed_sets`, and its shingles as 32-bit hashes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RunHasher()
         for batch in batches:
             for step in text_steps(batch):
                 shingles, bounds = shingle_sets(step.column("text"), hasher)
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, bounds)), lists], names=["id", "shingles"])
 
-    return documents.select("text").mapInArrow(cut, "id long, shingles array<long>")
+    return documents.select("text").mapInArrow(cut, "id long, shingles array<int>")

@@ -6,7 +6,8 @@ compared if they share one of a few such runs, picked by hash and thus alike in
 both.  Of each connected group one line stays.
 
 Each edit of a word flips at most two bits of a parity sketch of the line's
-words.  This spares most comparisons of texts and misses no near line.
+words.  This spares most comparisons of texts and misses no near line.  The rest
+are compared word by word.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.llm.common import written
-from quadro.llm.linking import link_buckets
+from quadro.llm.linking import in_shared_buckets, link_buckets
 
 #: Near lines have at most one edited word in so many; shorter lines must be equal.
 WORDS_AN_EDIT = 5
@@ -25,6 +26,7 @@ RUNS = 12
 
 _SKETCH = 55  # bits of the parity sketch; eight more hold the number of words
 _MOST = 255
+_CHARACTERS = 0xD7FF  # from U+0001 to the first surrogate
 
 
 def normalised(line: Column) -> Column:
@@ -57,21 +59,30 @@ def may_be_near(a: Column, b: Column) -> Column:
     return (F.abs(words[0] - words[1]) <= edits) & (flipped <= 2 * edits)
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
-    """One row for each line with words: row, doc_id, line_no (from 0), line, mark, runs, text.
+def coded(words: Column, half: int) -> Column:
+    """A text with one character for each word, by the lower or upper half of its 32-bit hash."""
+    part = lambda w: F.pmod(F.shiftrightunsigned(w, 16 * half).bitwiseAND(F.lit(0xFFFF)), F.lit(_CHARACTERS)) + 1
+    return F.decode(F.unhex(F.array_join(F.transform(words, lambda w: F.lpad(F.hex(part(w)), 4, "0")), "")), "UTF-16BE")
 
-    ``line`` identifies the normalised line by a 64-bit hash of its words.  ``text``
-    has one character for each word, so that its edit distance is one of words.
-    ``row`` tells repeated ids apart.
+
+def document_lines(rows: DataFrame) -> DataFrame:
+    """One row for each line with words of ``rows`` (row, doc_id, text): row, doc_id, line_no (from 0), line, runs, words.
+
+    ``line`` identifies the normalised line by a 64-bit hash of its words, and
+    ``words`` has a 32-bit hash of each.
     """
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    lines = numbered.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = ["row", "doc_id", "line_no"]
+    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = lines.select(*place, F.array_remove(F.split(normalised(F.col("line")), r"\s+"), "").alias("words"))
     hashed = words.where("size(words) > 0").select(*place, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     hashes = F.col("hashes")
-    text = F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
-    return hashed.select(*place, F.xxhash64(hashes).alias("line"), sketch(hashes).alias("mark"), word_runs(hashes).alias("runs"), text.alias("text"))
+    small = F.transform(hashes, lambda h: F.pmod(h, F.lit(1 << 32)) - (1 << 31)).cast("array<int>")
+    return hashed.select(*place, F.xxhash64(hashes).alias("line"), word_runs(hashes).alias("runs"), small.alias("words"))
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """Each document under a row number, which tells repeated ids apart: row, document."""
+    return documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*(documents[c] for c in documents.columns)).alias("document"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -82,22 +93,33 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     such row, then the earliest in the text stays.  Blank lines and lines of
     digits and marks only are in no group and not listed.
     """
-    lines = written(document_lines(documents), "lines")
-    distinct = lines.where("runs IS NOT NULL").groupBy("line").agg(F.first("mark").alias("mark"), F.first("runs").alias("runs"))
-    members = distinct.select(F.explode("runs").alias("bucket"), F.col("line").alias("id"), "mark")
+    return _grouped(numbered(documents.select("doc_id", "text")))
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    """The lines of the ``rows`` that :func:`numbered` gives, grouped."""
+    texts = rows.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), F.col("document.text").alias("text"))
+    lines = written(document_lines(texts), "lines")
+    # runs in one line only lead nowhere and are dropped before anything is carried with them
+    entries = lines.where("runs IS NOT NULL").select(F.explode("runs").alias("bucket"), F.col("line").alias("id"))
+    found = in_shared_buckets(entries)
+    chosen = lines.join(found.select(F.col("id").alias("line")).distinct(), "line", "left_semi")
+    texts = written(chosen.groupBy("line").agg(F.first("words").alias("words")), "shared-lines")
+    members = found.join(texts.select(F.col("line").alias("id"), sketch(F.col("words")).alias("mark")), "id").select("bucket", "id", "mark")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Pairs of lines whose texts are alike."""
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        texts = written(lines.join(ids, "line").groupBy("line").agg(F.min("text").alias("text")), "line-texts")
-        left, right = (texts.select(F.col("line").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-        edits = F.floor(F.greatest(F.length("a_text"), F.length("b_text")) / WORDS_AN_EDIT).cast("int")
-        both = pairs.join(left, "a").join(right, "b").withColumn("most", edits)
-        close = F.abs(F.length("a_text") - F.length("b_text")) <= F.col("most")
-        return both.where(close & (F.expr("levenshtein(a_text, b_text, most)") >= 0)).select("a", "b")
+        """Pairs of lines that few enough edits of words turn into each other."""
+        left, right = (texts.select(F.col("line").alias(x), F.col("words").alias(f"{x}_words")) for x in "ab")
+        sizes = F.size("a_words"), F.size("b_words")
+        both = pairs.join(left, "a").join(right, "b").withColumn("most", F.floor(F.greatest(*sizes) / WORDS_AN_EDIT).cast("int"))
+        near = F.abs(sizes[0] - sizes[1]) <= F.col("most")
+        for half in (0, 1):  # different words have the same two characters once in billions
+            a_text, b_text = (coded(F.col(f"{x}_words"), half) for x in "ab")
+            near &= F.call_function("levenshtein", a_text, b_text, F.col("most")) >= 0
+        return both.where(near).select("a", "b")
 
     linked = link_buckets(members, may_be_near, similar)
-    grouped = lines.drop("mark", "runs", "text").join(linked.withColumnRenamed("id", "line"), "line", "left").withColumn("group", F.coalesce("component", "line"))
+    grouped = lines.drop("runs", "words").join(linked.withColumnRenamed("id", "line"), "line", "left").withColumn("group", F.coalesce("component", "line"))
     place = F.struct("doc_id", "row", "line_no")
     # written, so that the join below may split a very common line's rows over tasks
     groups = written(grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("group_lines")), "line-groups")
@@ -109,16 +131,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with the lines taken out that stay elsewhere.
 
-    A document that had words and loses them all goes.  Rows that repeat a
-    doc_id lose the lines that either of them loses; a null doc_id loses none.
+    A document that had words and loses them all goes.  Rows that repeat a doc_id
+    are documents of their own: of two equal rows one stays whole.
     """
-    found = repeated_lines(documents).where("doc_id IS NOT NULL")
-    dropped = found.groupBy("doc_id").agg(
-        F.collect_set(F.when(~F.col("kept"), F.col("line_no"))).alias("_dropped"), F.count_if("kept").alias("_left")
-    )
-    changed = written(dropped.where("size(_dropped) > 0"), "dropped-lines").withColumnRenamed("doc_id", "_changed_id")
-    joined = documents.join(changed, documents["doc_id"] == changed["_changed_id"], "left")
-    lines = F.filter(F.split(documents["text"], "\n"), lambda _, k: ~F.array_contains("_dropped", k))
-    text = F.when(F.col("_dropped").isNull(), documents["text"]).otherwise(F.array_join(lines, "\n"))
-    columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return joined.where("_left IS NULL OR _left > 0").select(*columns)
+    rows = written(numbered(documents), "numbered-documents")
+    found = _grouped(rows).groupBy("row").agg(F.collect_set(F.when(~F.col("kept"), F.col("line_no"))).alias("dropped"), F.count_if("kept").alias("left"))
+    changed = written(found.where("size(dropped) > 0"), "dropped-lines")
+    joined = rows.join(changed, "row", "left").where("left IS NULL OR left > 0")
+    lines = F.filter(F.split("document.text", "\n"), lambda _, k: ~F.array_contains("dropped", k))
+    text = F.when(F.col("dropped").isNull(), F.col("document.text")).otherwise(F.array_join(lines, "\n"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns))

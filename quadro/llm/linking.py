@@ -42,6 +42,12 @@ def components(links: DataFrame) -> DataFrame:
         edges = written(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
 
 
+def in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The distinct rows (bucket, id) of buckets with more than one id; all others link nothing."""
+    ends = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    return written(entries.join(ends.where("low < high").select("bucket"), "bucket").distinct(), "shared-entries")
+
+
 def link_buckets(
     members: DataFrame, near: Callable[[Column, Column], Column], verified: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -8,7 +8,8 @@ darts where their regions overlap, so two coordinates agree with a probability
 equal to the weighted Jaccard similarity.  A document throws about as many darts
 whatever its length.
 
-Documents that agree in a whole band of coordinates are compared exactly.
+Documents that agree in a whole band of coordinates are compared by a few bits of
+all coordinates, and exactly if enough of these agree.
 """
 
 from __future__ import annotations
@@ -17,17 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.llm.common import RunHasher, mixed, segment_sums, text_steps, written
-from quadro.llm.linking import link_buckets
+from quadro.llm.linking import in_shared_buckets, link_buckets
 
 #: Words of a shingle, and the least similarity of near duplicates.
 SHINGLE, SIMILAR = 5, 0.8
 #: 20 bands of 6 coordinates: at a similarity of 0.8 a pair is missed once in 400.
 BANDS, ROWS = 20, 6
 _COORDINATES = BANDS * ROWS
+#: Coordinates whose four kept bits may differ in near duplicates.  At a similarity of 0.8
+#: 22.5 differ on average, and more than this in one pair of 10,000.
+DIFFERENT = 39
+_MARKS = [f"m{k}" for k in range(-(-_COORDINATES // 16))]
 #: Expected darts of a document, enough to reach nearly every coordinate.
 _DARTS = _COORDINATES * (np.log(_COORDINATES) + 2)
 
@@ -83,7 +88,7 @@ def dart_signatures(cells: np.ndarray, bounds: np.ndarray, darts: float = _DARTS
 
 
 def document_signatures(documents: DataFrame) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text): doc_id, two hashes of its words, and a hash for each band.
+    """Per row of ``documents`` (doc_id, text): doc_id, two hashes of its words, a hash for each band, and four bits of each coordinate.
 
     The band hashes are null for a text without words.
     """
@@ -96,6 +101,9 @@ def document_signatures(documents: DataFrame) -> DataFrame:
                 hashes, bounds = hasher.words(step.column("text"))
                 words = hashes[:, 0]
                 signed = dart_signatures(*shingle_cells(words, bounds)).reshape(-1, BANDS, ROWS)
+                nibbles = np.zeros((len(signed), 16 * len(_MARKS)), np.uint64)
+                nibbles[:, :_COORDINATES] = signed.reshape(-1, _COORDINATES) & np.uint64(15)
+                marks = (nibbles.reshape(-1, len(_MARKS), 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(2, dtype=np.uint64).view(np.int64)
                 buckets = np.broadcast_to(band, signed.shape[:2])
                 for row in range(ROWS):
                     buckets = mixed(buckets + signed[:, :, row])
@@ -107,10 +115,22 @@ def document_signatures(documents: DataFrame) -> DataFrame:
                     pa.array(np.arange(len(empty) + 1, dtype=np.int32) * BANDS, mask=np.append(empty, False)),
                     pa.array(buckets.view(np.int64).ravel()),
                 )
-                yield pa.RecordBatch.from_arrays([step.column("doc_id"), *map(pa.array, whole), lists], names=["doc_id", "w1", "w2", "bands"])
+                columns = [step.column("doc_id"), *map(pa.array, whole), lists, *(pa.array(np.ascontiguousarray(m)) for m in marks.T)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "w1", "w2", "bands", *_MARKS])
 
     ids = documents.select(F.col("doc_id").cast("long"), "text")
-    return ids.mapInArrow(sign, "doc_id long, w1 long, w2 long, bands array<long>")
+    return ids.mapInArrow(sign, f"doc_id long, w1 long, w2 long, bands array<long>, {', '.join(f'{m} long' for m in _MARKS)}")
+
+
+def may_be_near(a: Column, b: Column) -> Column:
+    """Whether few enough coordinates of two marks differ."""
+
+    def different(x: Column) -> Column:
+        for shift in (1, 2):  # the lowest bit of each four tells whether any is set
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return sum((different(a[m].bitwiseXOR(b[m])) for m in _MARKS), F.lit(0)) <= DIFFERENT
 
 
 def document_cells(documents: DataFrame) -> DataFrame:
@@ -143,7 +163,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     worded = signed.where("bands IS NOT NULL AND doc_id IS NOT NULL")
     texts = written(worded.groupBy("w1", "w2").agg(F.min("doc_id").alias("id")), "distinct-texts")
     chosen = worded.join(texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = chosen.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.lit(0).alias("mark"))
+    chosen = written(chosen.select(F.col("doc_id").alias("id"), "bands", F.struct(*_MARKS).alias("mark")), "distinct-signatures")
+    entries = in_shared_buckets(chosen.select(F.explode("bands").alias("bucket"), "id"))
+    members = entries.join(chosen.select("id", "mark"), "id").select("bucket", "id", "mark")
 
     def similar(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -154,7 +176,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         both = F.size("a_cells") + F.size("b_cells")
         return pairs.join(left, "a").join(right, "b").where(common >= SIMILAR * (both - common)).select("a", "b")
 
-    linked = link_buckets(members, lambda a, b: F.lit(True), similar)
+    linked = link_buckets(members, may_be_near, similar)
     classes = texts.join(linked, "id", "left").select("w1", "w2", F.coalesce("component", "id").alias("class_id"))
     placed = signed.join(classes, ["w1", "w2"], "left")
     class_id = F.when(F.col("bands").isNull() | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
