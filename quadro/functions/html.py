@@ -1,93 +1,95 @@
-"""Anchor extraction from raw HTML with Spark's regular expressions.
-
-A regular expression is not an HTML parser, so the rules are kept simple and
-explicit:
-
-* comments and ``<script>`` elements are blanked out first, so anchors inside
-  them never count;
-* an anchor is ``<a ...>`` up to the next ``</a>``; tag and attribute names
-  ignore case and attribute values may use double, single or no quotes;
-* its text is the text between nested tags, each piece entity-decoded and
-  trimmed of white space, joined with nothing;
-* entities are decoded in one left-to-right pass (``&amp;lt;`` gives ``&lt;``):
-  the HTML 5 named entities and decimal or hexadecimal character references; one
-  that names no character gives U+FFFD.
-
-Badly nested markup (an anchor never closed, an anchor inside an anchor) may
-come out differently from a browser's parse.
+"""Links of raw HTML pages, in one pass over each page's tags.
+
+* Comments, scripts and style sheets are skipped, so anchors in them never count.
+* Tag and attribute names ignore case; attribute values may use double, single or
+  no quotes.
+* Every ``a`` element with an href counts, also one that is never closed or stands
+  in another; it ends with its own end tag, that of an element around it, or the page.
+* Its text is the text between nested tags, each piece entity-decoded and trimmed
+  of white space, joined with nothing.
+
+A page's open elements need a stack, which Spark's own functions lack; pages are
+therefore read in Arrow batches in Python.
 """
 
 from __future__ import annotations
 
-import json
-from html.entities import html5
+import re
+from collections import Counter
+from html import unescape
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# Comments and script elements, whose content is never markup.
-IGNORED = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
-# An anchor element: group 1 its attributes, group 2 its content.
-ANCHOR = r"""(?is)<a\b((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>(.*?)</a\s*>"""
 # One attribute: its name and a double-quoted, single-quoted or bare value, if any.
-ATTRIBUTE = r"""(?s)([^\s=>"'/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+"""
-# A start, end, comment or declaration tag inside anchor content.
-TAG = r"</?[A-Za-z][^>]*>|<![^>]*>"
-# Leading or trailing white space, Unicode-aware.
-EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-# The named character entities, from the standard library's table.
-NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
-
-
-def _char_of(code: Column) -> Column:
-    """The character with Unicode code point ``code`` (an integer column)."""
-    none = (code == 0) | (code > 0x10FFFF) | code.between(0xD800, 0xDFFF)
-    valid = F.when(none, 0xFFFD).otherwise(code)
-    return F.decode(F.unhex(F.lpad(F.hex(valid), 8, "0")), "UTF-32")
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode named and numeric character references in one pass."""
-    names = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
-    pieces = F.split(text, "&", -1)
-
-    def decode_piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^#([0-9]{1,7});", 1)
-        hexa = F.regexp_extract(p, r"^#[xX]([0-9a-fA-F]{1,6});", 1)
-        name = F.regexp_extract(p, r"^([A-Za-z][A-Za-z0-9]*);", 1)
-        named = F.element_at(names, name)
-        return (
-            F.when(dec != "", F.concat(_char_of(dec.cast("int")), F.substring(p, F.length(dec) + 3, 1 << 30)))
-            .when(hexa != "", F.concat(_char_of(F.conv(hexa, 16, 10).cast("int")),
-                                       F.substring(p, F.length(hexa) + 4, 1 << 30)))
-            .when(named.isNotNull(), F.concat(named, F.substring(p, F.length(name) + 2, 1 << 30)))
-            .otherwise(F.concat(F.lit("&"), p))
-        )
-
-    rest = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), decode_piece)
-    decoded = F.concat(F.element_at(pieces, 1), F.array_join(rest, ""))
-    return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
-
-
-def strip_space(text: Column) -> Column:
-    return F.regexp_replace(text, EDGE_SPACE, "")
+ATTRIBUTE = r"""([^\s/>][^\s/=>]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|((?!["'])[^\s>]*+)))?+"""
+_ATTRIBUTE = re.compile(ATTRIBUTE)
+# What is not text: a comment, an element whose content is no markup, a start or end tag, a declaration.
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)((?:[\s/]*+{re.sub(r'\((?!\?)', '(?:', ATTRIBUTE)})*+)[\s/]*+>"
+    r"|<[!?/][^>]*+>",
+    re.IGNORECASE | re.DOTALL,
+)
+# In an attribute a reference without ';' is plain text if a name could go on, as in '?a=1&copy=2'.
+_REFERENCE = re.compile(r"&(?:#[0-9]++;?+|#x[0-9a-f]++;?+|[a-z][a-z0-9]*+(?:;|(?!=)))", re.IGNORECASE)
+# Elements that never have content.
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+
+_LINK = pa.struct([("href", pa.string()), ("texto", pa.string())])
+_LINKS = ArrayType(StructType([StructField("href", StringType()), StructField("texto", StringType())]))
+
+
+def page_links(html: str) -> list[dict[str, str]]:
+    """href and text of every anchor with an href, in page order."""
+    pieces: list[str] = []
+    links: list[list] = []  # href, and where its text begins and ends among the pieces
+    stack: list[tuple[str, list | None]] = []
+    opened: Counter[str] = Counter()
+
+    def keep(text: str) -> None:
+        if text := unescape(text).strip():
+            pieces.append(text)
+
+    at, last = 0, html.rfind(">") + 1  # no tag ends after the last '>'
+    for tag in _MARKUP.finditer(html, 0, last):
+        if at < tag.start():
+            keep(html[at : tag.start()])
+        at = tag.end()
+        name = (tag[3] or "").lower()
+        if not name or name in _VOID:
+            continue
+        if not tag[2]:
+            link = None
+            if name == "a":
+                values = {}
+                for found in _ATTRIBUTE.finditer(tag[4]):
+                    values[found[1].lower()] = found[2] or found[3] or found[4] or ""
+                if "href" in values:
+                    link = [_REFERENCE.sub(lambda x: unescape(x[0]), values["href"]), len(pieces), None]
+                    links.append(link)
+            stack.append((name, link))
+            opened[name] += 1
+        elif opened[name]:
+            closed = None
+            while closed != name:
+                closed, link = stack.pop()
+                opened[closed] -= 1
+                if link:
+                    link[2] = len(pieces)
+    if not html.startswith("<!--", at):
+        keep(html[at:])
+    return [{"href": href, "texto": "".join(pieces[start:end])} for href, start, end in links]
+
+
+@F.arrow_udf(_LINKS)
+def _links(html: pa.Array) -> pa.Array:
+    return pa.array([None if page is None else page_links(page) for page in html.to_pylist()], pa.list_(_LINK))
 
 
 def anchors(html: Column) -> Column:
     """Array of ``struct(href, texto)`` for every anchor with an href, in page order."""
-    clean = F.regexp_replace(html, IGNORED, "")
-    found = F.regexp_extract_all(clean, F.lit(ANCHOR), 0)
-
-    def parse(a: Column) -> Column:
-        attrs = F.regexp_extract(a, ANCHOR, 1)
-        inner = F.regexp_extract(a, ANCHOR, 2)
-        # attributes are read one by one, so that a value which looks like one doesn't count
-        each = F.regexp_extract_all(attrs, F.lit(ATTRIBUTE), 0)
-        named = F.get(F.filter(each, lambda x: F.lower(F.regexp_extract(x, ATTRIBUTE, 1)) == "href"), F.lit(0))
-        href = decode_entities(F.concat(*(F.regexp_extract(named, ATTRIBUTE, k) for k in (2, 3, 4))))
-        pieces = F.transform(F.split(inner, TAG, -1), lambda p: strip_space(decode_entities(p)))
-        text = F.array_join(F.filter(pieces, lambda p: p != ""), "")
-        return F.struct(href.alias("href"), text.alias("texto"))
-
-    return F.filter(F.transform(found, parse), lambda s: s["href"].isNotNull())
+    return _links(html)

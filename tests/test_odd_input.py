@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from quadro.functions.csvtext import field_values, split_fields
-from quadro.functions.html import anchors
+from quadro.functions.html import anchors, page_links
 from quadro.plans import load_jobs, stream_jobs
 from quadro.session import new_work_dir
 from quadro.sources import archives
@@ -86,3 +88,31 @@ def test_repeated_keys(spark, small):
                 a, b = expected.get((name, year), (0, 0))
                 expected[name, year] = (a + (n > 1), b + n) if n > 1 and school is not None else (a, b)
     assert found == expected
+
+
+@pytest.mark.parametrize(
+    ("html", "links"),
+    [
+        ("<a href='x'>one <a href='y'>two</a>", [("x", "onetwo"), ("y", "two")]),
+        ("<a href='x'>never closed", [("x", "never closed")]),
+        ("<p><a href='x'>closed by its parent</p>rest", [("x", "closed by its parent")]),
+        ("<a href=it's>k</a>", [("it's", "k")]),
+        ("<a href=x>&copy b &eacute c</a>", [("x", "© b é c")]),
+        ("<a href='?a=1&copy=2&amp;b'>2020&#150;2021</a>", [("?a=1&copy=2&b", "2020–2021")]),
+        ("<a href='&#0000000233;'>&#0000000233;&#x00000000E9;</a>", [("é", "éé")]),
+        ("<A HREF=a/b/>t</A><a name=n>u</a><a\nhref\n=\n'c'\n>v<br>w</a >", [("a/b/", "t"), ("c", "vw")]),
+        ("<style>a > b {} <a href=s></style><!-- <a href=c> --><script><a href=j></script>x<a href=r>", [("r", "")]),
+        ("a < b <a href=x>1 < 2 > 0</a> <!-- <a href=y>open", [("x", "1 < 2 > 0")]),
+        ("", []),
+    ],
+)
+def test_anchors_in_odd_markup(html, links):
+    assert [(x["href"], x["texto"]) for x in page_links(html)] == links
+
+
+def test_long_white_space_and_unclosed_tags_take_little_time():
+    started = time.perf_counter()
+    assert page_links(f"<a href=x>{' ' * 1_000_000}a{' ' * 1_000_000}</a>")[0]["texto"] == "a"
+    assert page_links("<a " * 300_000) == []
+    assert len(page_links("<b>" * 100_000 + "</i>" * 100_000 + "<a href=x>")) == 1
+    assert time.perf_counter() - started < 10
