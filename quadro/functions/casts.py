@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 from quadro.spec import TableSpec
 
+# How the error of a rejected value reads.
+REJECTED = "value rejected by the typed load"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -64,7 +66,7 @@ def checked_value(spec: TableSpec, column: str, text: Column) -> Column:
     """The typed value; any violation raises an error when the row is computed."""
     value, bad = typed_value(spec, column, text)
     message = F.concat(
-        F.lit(f"{spec.name}.{column}: value rejected by the typed load: "),
+        F.lit(f"{spec.name}.{column}: {REJECTED}: "),
         F.coalesce(F.concat(F.lit("'"), text, F.lit("'")), F.lit("NULL")),
     )
     return F.when(bad, F.raise_error(message)).otherwise(value).cast(spec.type_of(column))

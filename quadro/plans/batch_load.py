@@ -1,19 +1,13 @@
 """Three-table batch load: type every batch, stage every table, then publish.
 
-The silver tables change together or not at all as far as plain Parquet
-allows:
+The silver tables change together or not at all:
 
 * every batch is typed and written first; one bad value anywhere fails the
   load before any silver table is touched;
 * then every table's replacement is staged; a manifest records the counts;
-* only then are the tables published one by one, each publish marked in the
-  manifest.  A load stopped while publishing is finished by
-  :func:`resume_load`, which publishes the tables not yet marked; publishing
-  is idempotent, so a table published just before the stop is safe too.
-
-The staged data stays until the whole load is published.  A crash between two
-publishes can leave tables at different loads until the resume runs; there is
-no transaction log.
+* only then are all tables published, by replacing the one document that names
+  their current folders.  A load stopped before that is finished by
+  :func:`resume_load` from what is staged.
 """
 
 from __future__ import annotations
@@ -25,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadro.census import SPECS, TABLE_ORDER
+from quadro.functions.casts import REJECTED
 from quadro.operators.typing import typed_batch
 from quadro.plans import files
 from quadro.plans.tables import SilverTable, publish, stage_replacement
@@ -45,6 +40,11 @@ class LoadFailed(RuntimeError):
     """A batch value failed its cast or a constraint; no silver table changed."""
 
 
+def load_error(err: Exception, table: str) -> Exception:
+    """A failed typed write as LoadFailed if a value was rejected; any other error as it is."""
+    return LoadFailed(f"batch for {table} rejected: {err}") if REJECTED in str(err) else err
+
+
 def stamp(typed: DataFrame, when: _dt.datetime) -> DataFrame:
     """Add this run's load time as ``_loaded_at``."""
     text = when.strftime("%Y-%m-%d %H:%M:%S.%f")
@@ -58,7 +58,7 @@ def write_typed(spark: SparkSession, batch: DataFrame, table: SilverTable, path:
     try:
         typed.write.mode("overwrite").parquet(path)
     except Exception as err:  # the typed write fails on the first rejected value
-        raise LoadFailed(f"batch for {table.spec.name} rejected: {err}") from err
+        raise load_error(err, table.spec.name) from err
     return int(obs.get.get("rows", 0) or 0)
 
 
@@ -82,6 +82,7 @@ def stage_load(
         counts = stage_replacement(spark, table, typed, f"{load_dir}/stage/{name}")
         manifest["tables"][name] = {
             "path": table.path,
+            "document": table.current,
             "raw_rows": raw_rows[name],
             "deleted": counts["deleted"],
             "inserted": raw_rows[name],
@@ -95,15 +96,19 @@ def stage_load(
 def publish_load(spark: SparkSession, load_dir: str, only: list[str] | None = None) -> dict:
     """Publish the staged tables not yet published (or just ``only``)."""
     manifest = files.read_json(spark, f"{load_dir}/_manifest.json")
-    for name, entry in manifest["tables"].items():
-        if entry["published"] or (only is not None and name not in only):
-            continue
-        publish(spark, SilverTable(SPECS[name], entry["path"]), f"{load_dir}/stage/{name}")
+    chosen = {n: e for n, e in manifest["tables"].items() if not e["published"] and (only is None or n in only)}
+    publish(spark, [(loaded_table(n, e), f"{load_dir}/stage/{n}", e["years"]) for n, e in chosen.items()])
+    for entry in chosen.values():
         entry["published"] = True
-        files.write_json(spark, f"{load_dir}/_manifest.json", manifest)
+    files.write_json(spark, f"{load_dir}/_manifest.json", manifest)
     return manifest
 
 
+def loaded_table(name: str, entry: dict) -> SilverTable:
+    """The table that a manifest's ``entry`` is about."""
+    return SilverTable(SPECS[name], entry["path"], entry["document"])
+
+
 def resume_load(spark: SparkSession, load_dir: str) -> dict:
     """Finish a load that stopped while publishing."""
     return publish_load(spark, load_dir)
@@ -125,6 +130,6 @@ def load_stats(spark: SparkSession, manifest: dict) -> DataFrame:
     """Per table: rows landed, deleted, inserted and silver rows afterwards."""
     rows = []
     for name, entry in manifest["tables"].items():
-        silver = SilverTable(SPECS[name], entry["path"]).read(spark).count()
+        silver = loaded_table(name, entry).read(spark).count()
         rows.append((name, entry["raw_rows"], entry["deleted"], entry["inserted"], silver))
     return spark.createDataFrame(rows, STATS_SCHEMA)

@@ -7,6 +7,7 @@ next to their data, on whatever file system the shared folder lives on.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -23,13 +24,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
-    """Write a small JSON document, replacing any earlier one."""
+    """Write a small JSON document, replacing any earlier one in one step.
+
+    It is written beside its place and then renamed, so readers find the old
+    document or the new one, whenever the writer stops.
+    """
+    jvm = spark.sparkContext._jvm
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    beside = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.new")
+    out = fs.create(beside, False)
     try:
         out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    rename = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    rename[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(beside), fs.makeQualified(hpath), rename)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

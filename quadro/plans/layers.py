@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.census import BATCH_TABLE, GOLD_VIEW, HISTORY_TABLE, SPECS, TABLE_ORDER
-from quadro.plans.tables import SilverTable
+from quadro.plans.tables import YEAR, SilverTable, silver_tables
 
 VIEW_SQL = (Path(__file__).parents[1] / "operators" / "wide_table_view.sql").read_text()
 LAYERS = ("raw", "silver", "gold")
@@ -27,23 +27,52 @@ def setup_layers(spark: SparkSession, work: str, reset: bool = True) -> dict[str
     """
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{work}/warehouse/{layer}.db'")
-    tables = {n: SilverTable(SPECS[n], f"{work}/silver/{n}") for n in TABLE_ORDER}
+    tables = silver_tables(f"{work}/silver", [SPECS[n] for n in TABLE_ORDER])
     if reset:
         for table in tables.values():
             table.create_empty(spark)
     return tables
 
 
+def _release(spark: SparkSession, name: str) -> None:
+    """Free a name that a view or a table over others' files has; one that owns its files is an error."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} exists and owns its data")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+def register_silver(spark: SparkSession, tables: dict[str, SilverTable]) -> dict[str, str]:
+    """Let queries find the rows that ``tables`` hold now as ``silver.<table>``; returns these names.
+
+    Each name is a view over the table's current folders, to be renewed after a load.
+    """
+    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
+    names = {}
+    for name, table in tables.items():
+        moved, parts = table.moved_years(spark), []
+        gone = [year for years in moved.values() for year in years]
+        for k, (folder, years) in enumerate([(table.path, gone), *moved.items()]):
+            part = f"silver.{name}_parte_{k}"
+            _release(spark, part)
+            spark.catalog.createTable(part, folder, source="parquet", schema=table.spec.silver_schema)
+            known = ", ".join(str(y) for y in years if y is not None) or "NULL"
+            held = f"coalesce({YEAR} IN ({known}), false) OR ({YEAR} IS NULL AND {str(None in years).lower()})"
+            parts.append(f"SELECT {', '.join(table.spec.silver_schema.fieldNames())} FROM {part} WHERE {'' if k else 'NOT '}({held})")
+        names[name] = f"silver.{name}"
+        _release(spark, names[name])
+        spark.sql(f"CREATE VIEW {names[name]} AS {' UNION ALL '.join(parts)}")
+    return names
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Make the Parquet data at ``path`` a table that queries find by ``name``.
 
     An earlier registration is replaced; its files stay, as the table never
     owns them.  A table that does own its files is not touched: that is an error.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and owns its data")
-        spark.sql(f"DROP TABLE {name}")
+    _release(spark, name)
     return spark.catalog.createTable(name, path, source="parquet", schema=spark.read.parquet(path).schema)
 
 
@@ -73,12 +102,12 @@ def layer_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _path_table(path: str) -> str:
-    return f"parquet.`{path}`"
+    return f"parquet.`{path}`" if "/" in path else path
 
 
 def publish_gold_view(spark: SparkSession, escolas: str, turmas: str, matriculas: str,
                       name: str = GOLD_VIEW) -> DataFrame:
-    """Create or replace the wide-table view over three silver table folders."""
+    """Create or replace the wide-table view over three silver tables, given by name or folder."""
     database = name.split(".")[0] if "." in name else None
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

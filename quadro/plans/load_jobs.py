@@ -18,7 +18,7 @@ from quadro.operators.gold import wide_table
 from quadro.operators.typing import cast_violations as violations_of
 from quadro.operators.typing import typed_batch
 from quadro.plans import batch_load
-from quadro.plans.tables import SilverTable, replay_landings
+from quadro.plans.tables import SilverTable, read_together, replay_landings, silver_tables
 from quadro.session import load_time, new_work_dir
 from quadro.sources.stored import read_batches, read_history, read_table
 
@@ -26,7 +26,7 @@ from quadro.sources.stored import read_batches, read_history, read_table
 def bootstrap_silver(spark: SparkSession, root: str, work: str, names=TABLE_ORDER) -> dict[str, SilverTable]:
     """Silver tables in ``work`` holding the stored history, partitioned by year."""
     history = read_history(spark, root)
-    return {n: SilverTable(SPECS[n], f"{work}/silver/{n}").create_from(history[n]) for n in names}
+    return {n: t.create_from(history[n]) for n, t in silver_tables(f"{work}/silver", [SPECS[n] for n in names]).items()}
 
 
 def staged_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,7 +37,7 @@ def staged_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
         typed_batch(batch, spec).write.mode("overwrite").parquet(path)
     except Exception as err:
-        raise batch_load.LoadFailed(f"batch for {name} rejected: {err}") from err
+        raise batch_load.load_error(err, name) from err
     return spark.read.schema(spec.schema).parquet(path)
 
 
@@ -94,7 +94,7 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
 def gold_after_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply the three batches, then the wide table over the updated silver tables."""
     tables, _ = _load_all(spark, root)
-    silver = {n: t.read(spark) for n, t in tables.items()}
+    silver = read_together(spark, tables)
     return wide_table(silver["escolas"], silver["turmas"], silver["matriculas"])
 
 
@@ -151,7 +151,7 @@ def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
     """A three-table load stopped after publishing one table, then resumed.
 
     The first run stages all tables and publishes only the school table, as
-    if it had stopped there; the restart publishes what is left from the
+    if it had been told to; the restart publishes what is left from the
     kept staging data without applying any batch twice.
     """
     work = new_work_dir(spark, "resume")
@@ -184,7 +184,7 @@ def dq_report(spark: SparkSession, root: str) -> DataFrame:
 def dq_after_load(spark: SparkSession, root: str) -> DataFrame:
     """Quality verdicts after applying the batches, the row count scoped to this load."""
     tables, manifest = _load_all(spark, root)
-    metrics = quality.all_metrics({n: t.read(spark) for n, t in tables.items()})
+    metrics = quality.all_metrics(read_together(spark, tables))
     inserted = spark.createDataFrame(
         [(n, e["inserted"]) for n, e in manifest["tables"].items()], "tabela string, inserted bigint")
     scoped = metrics.join(inserted, "tabela").withColumn("total_rows", F.col("inserted")).drop("inserted")

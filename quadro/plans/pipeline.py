@@ -12,9 +12,9 @@ from quadro.operators import quality, report
 from quadro.operators.gold import GOLD_COLUMNS, wide_table
 from quadro.plans import batch_load, files
 from quadro.plans.discovery_jobs import discover_release
-from quadro.plans.layers import publish_gold_view, setup_layers
+from quadro.plans.layers import publish_gold_view, register_silver, setup_layers
 from quadro.plans.load_jobs import bootstrap_silver
-from quadro.plans.tables import SilverTable, rows_of_years, write_partitioned
+from quadro.plans.tables import SilverTable, read_together, rows_of_years, write_partitioned
 from quadro.session import load_time, new_work_dir
 from quadro.sources import archives, csv_lines
 from quadro.sources.csv_files import landed_files
@@ -65,7 +65,7 @@ def load_csv_paths(spark: SparkSession, paths: dict[str, str], tables: dict[str,
         log.warning("unknown table %s is skipped", name)
     landed = {n: landed_files(spark, paths[n], SPECS[n]) for n in TABLE_ORDER if n in paths}
     manifest = load_landed(spark, landed, tables, work)
-    untouched = {n: {"path": tables[n].path, "raw_rows": 0, "deleted": 0, "inserted": 0} for n in TABLE_ORDER if n not in landed}
+    untouched = {n: {"path": tables[n].path, "document": tables[n].current, "raw_rows": 0, "deleted": 0, "inserted": 0} for n in TABLE_ORDER if n not in landed}
     return batch_load.load_stats(spark, {"tables": manifest["tables"] | untouched})
 
 
@@ -80,7 +80,7 @@ def incremental_load_files(spark: SparkSession, root: str) -> DataFrame:
 
 def scoped_quality(spark: SparkSession, tables: dict[str, SilverTable], manifest: dict) -> DataFrame:
     """Quality verdicts with the row count scoped to this load's inserted rows."""
-    metrics = quality.all_metrics({n: t.read(spark) for n, t in tables.items()})
+    metrics = quality.all_metrics(read_together(spark, tables))
     counts = spark.createDataFrame(
         [(n, e["inserted"], e["raw_rows"]) for n, e in manifest["tables"].items()],
         "tabela string, inserted bigint, raw_rows bigint",
@@ -101,11 +101,11 @@ def full_census_refresh(spark: SparkSession, root: str) -> DataFrame:
     verdicts = scoped_quality(spark, tables, manifest)
     for row in verdicts.collect():
         log.info("quality %s/%s: %s", row.tabela, row.verificacao, "ok" if row.passou else "FAILED")
-    view = publish_gold_view(spark, tables["escolas"].path, tables["turmas"].path, tables["matriculas"].path)
+    view = publish_gold_view(spark, **register_silver(spark, tables))
     sample = report.top_k(view, report.with_tiebreak(report.view_order()), 3).collect()
     for row in sample:
         log.info("sample %s: %s", row.posicao, row.asDict())
-    silver = {n: t.read(spark) for n, t in tables.items()}
+    silver = read_together(spark, tables)
     return wide_table(silver["escolas"], silver["turmas"], silver["matriculas"])
 
 
@@ -113,7 +113,6 @@ def gold_view_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the wide-table view over the stored history and read it back."""
     paths = {n: f"{root.rstrip('/')}/{t}.parquet" for n, t in
              {"escolas": "escola_hist", "turmas": "turma_hist", "matriculas": "matricula_hist"}.items()}
-    publish_gold_view(spark, paths["escolas"], paths["turmas"], paths["matriculas"])
     return publish_gold_view(spark, paths["escolas"], paths["turmas"], paths["matriculas"])
 
 
@@ -122,7 +121,7 @@ GOLD_YEAR = "nu_ano_censo"
 
 def refresh_gold_years(spark: SparkSession, gold_path: str, tables: dict[str, SilverTable], years: list) -> None:
     """Rebuild the stored wide table for ``years`` only, from the silver tables."""
-    silver = {n: rows_of_years(t.read(spark), years) for n, t in tables.items()}
+    silver = {n: rows_of_years(t, years) for n, t in read_together(spark, tables).items()}
     fresh = wide_table(silver["escolas"], silver["turmas"], silver["matriculas"])
     present = {r[0] for r in fresh.select(GOLD_YEAR).distinct().collect()}
     for year in years:

@@ -7,21 +7,26 @@ whole batch) works on the year partitions the batch touches only:
 2. mark the rows whose full key occurs in the batch (left join to the distinct
    batch keys) and count them while writing — these are the deleted rows;
 3. write kept rows plus the typed batch to a staging folder;
-4. publish by overwriting exactly those year partitions of the silver table
-   (dynamic partition overwrite).
+4. publish by naming the staged folder as the place of those years.
+
+Which folder holds each year is written in a small document that tables loaded
+together share.  It is replaced in one step, so readers see all of a load or
+nothing of it, and no row is written a second time.  Folders of replaced years stay
+until their owner deletes them; readers that began earlier can finish.
 
 NULL key parts never match, so such rows are never deleted.  Nothing is
-de-duplicated.  The staged folder holds the complete new content of each
-touched partition, so publishing is idempotent and can be retried.
+de-duplicated.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quadro.plans import files
 from quadro.spec import TableSpec
 
 YEAR = "nu_ano_censo"
@@ -29,26 +34,65 @@ YEAR = "nu_ano_censo"
 
 @dataclass(frozen=True)
 class SilverTable:
-    """A silver table: its spec and its folder."""
+    """A silver table: its spec, its first folder, and the document that names its current ones.
+
+    Tables that are to change together are given the same document.
+    """
 
     spec: TableSpec
     path: str
+    current: str = ""
+
+    @property
+    def document(self) -> str:
+        return self.current or f"{self.path}.current.json"
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def moved_years(self, spark: SparkSession, folders: dict | None = None) -> dict:
+        """Of each folder beside the first one the years it holds; ``folders`` is the document, if read already."""
+        folders = current_folders(spark, self.document) if folders is None else folders
+        held: dict[str, list] = {}
+        for year, folder in folders.get(self.path, []):
+            held.setdefault(folder, []).append(year)
+        return held
+
+    def read(self, spark: SparkSession, folders: dict | None = None) -> DataFrame:
         """The table's rows with columns in spec order (the year is not moved last)."""
-        df = spark.read.schema(self.spec.silver_schema).parquet(self.path)
-        return df.select(*self.spec.silver_schema.fieldNames())
+        moved = self.moved_years(spark, folders)
+        stored = lambda path: spark.read.schema(self.spec.silver_schema).parquet(path)
+        gone = [year for years in moved.values() for year in years]
+        parts = [stored(self.path).where(~of_years(gone)) if gone else stored(self.path)]
+        parts += [stored(folder).where(of_years(years)) for folder, years in moved.items()]
+        return reduce(DataFrame.unionByName, parts).select(*self.spec.silver_schema.fieldNames())
 
     def create_from(self, rows: DataFrame) -> "SilverTable":
         """(Re)create the table holding ``rows``; an empty frame gives an empty table."""
         ordered = rows.select(*self.spec.silver_schema.fieldNames())
         write_partitioned(ordered, self.path, mode="overwrite", dynamic=False)
+        folders = current_folders(rows.sparkSession, self.document)
+        if folders.pop(self.path, None):
+            files.write_json(rows.sparkSession, self.document, folders)
         return self
 
     def create_empty(self, spark: SparkSession) -> "SilverTable":
         return self.create_from(spark.createDataFrame([], self.spec.silver_schema))
 
 
+def silver_tables(folder: str, specs: list[TableSpec]) -> dict[str, SilverTable]:
+    """Tables below ``folder`` that change together."""
+    return {spec.name: SilverTable(spec, f"{folder}/{spec.name}", f"{folder}/_current.json") for spec in specs}
+
+
+def current_folders(spark: SparkSession, document: str) -> dict:
+    """What a document says: for each table's first folder, pairs of a year and the folder that now holds it."""
+    return files.read_json(spark, document) if files.exists(spark, document) else {}
+
+
+def read_together(spark: SparkSession, tables: dict[str, SilverTable]) -> dict[str, DataFrame]:
+    """All ``tables`` as the same load left them: each document is read once."""
+    found = {document: current_folders(spark, document) for document in {t.document for t in tables.values()}}
+    return {name: table.read(spark, found[table.document]) for name, table in tables.items()}
+
+
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = True) -> None:
     """Write ``df`` partitioned by year.
 
@@ -66,12 +110,14 @@ def touched_years(typed: DataFrame) -> list:
     return [r[0] for r in typed.select(YEAR).distinct().collect()]
 
 
-def rows_of_years(df: DataFrame, years: list) -> DataFrame:
+def of_years(years: list) -> Column:
+    """Whether a row is of one of ``years``, which may include NULL; never NULL itself."""
     known = [y for y in years if y is not None]
-    cond = F.col(YEAR).isin(known) if known else F.lit(False)
-    if any(y is None for y in years):
-        cond = cond | F.col(YEAR).isNull()
-    return df.where(cond)
+    return F.when(F.col(YEAR).isNull(), F.lit(None in years)).otherwise(F.col(YEAR).isin(known) if known else F.lit(False))
+
+
+def rows_of_years(df: DataFrame, years: list) -> DataFrame:
+    return df.where(of_years(years))
 
 
 def replace_by_key(history: DataFrame, batch: DataFrame, keys: tuple[str, ...], marker: str = "_replaced") -> DataFrame:
@@ -108,10 +154,15 @@ def stage_replacement(
     return {"deleted": deleted, "years": years}
 
 
-def publish(spark: SparkSession, table: SilverTable, stage_path: str) -> None:
-    """Overwrite the silver partitions present in the staged folder."""
-    staged = spark.read.schema(table.spec.silver_schema).parquet(stage_path)
-    write_partitioned(staged.select(*table.spec.silver_schema.fieldNames()), table.path, mode="overwrite")
+def publish(spark: SparkSession, staged: list[tuple[SilverTable, str, list]]) -> None:
+    """Name each staged folder as the place of its table's touched years, all tables of a document at once."""
+    for document in {table.document for table, _, _ in staged}:
+        folders = current_folders(spark, document)
+        for table, stage_path, years in staged:
+            if table.document == document:
+                others = [x for x in folders.get(table.path, []) if x[0] not in years]
+                folders[table.path] = [*others, *([year, stage_path] for year in years)]
+        files.write_json(spark, document, folders)
 
 
 def replay_landings(

@@ -6,14 +6,16 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quadro.census import SPECS
 from quadro.functions.casts import typed_value
 from quadro.operators.typing import cast_violations, typed_batch
-from quadro.plans import batch_load, load_jobs
-from quadro.plans.tables import SilverTable, replay_landings
+from quadro.plans import batch_load, files, load_jobs, pipeline
+from quadro.plans.tables import SilverTable, read_together, replay_landings
 from quadro.session import new_work_dir
+from quadro.sources.stored import read_batches
 from tests.helpers import duck, multiset, spark_rows
 
 T0 = dt.datetime(2025, 3, 1)
@@ -173,3 +175,35 @@ def test_load_stats_law_and_replaced_keys(spark, medium):
         assert row.inserted == row.raw_rows
         assert row.silver_rows == history[name] - row.deleted + row.inserted
         assert replaced.get(name, 0) == row.deleted
+
+
+def test_publishing_writes_no_row_again_and_switches_all_tables_at_once(spark, small, monkeypatch):
+    work = new_work_dir(spark, "test-switch")
+    tables = load_jobs.bootstrap_silver(spark, small, work)
+    before = {n: t.read(spark).count() for n, t in tables.items()}
+    batch_load.stage_load(spark, tables, read_batches(spark, small), f"{work}/l1")
+    assert {n: t.read(spark).count() for n, t in tables.items()} == before
+    replaced, write = [], files.write_json
+    monkeypatch.setattr(files, "write_json", lambda spark, path, payload: (replaced.append(path.split("/")[-1]), write(spark, path, payload)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", None)  # no rows are written from here on
+    batch_load.publish_load(spark, f"{work}/l1")
+    assert replaced == ["_current.json", "_manifest.json"]
+    after = {n: t.count() for n, t in read_together(spark, tables).items()}
+    manifest = files.read_json(spark, f"{work}/l1/_manifest.json")["tables"]
+    assert after == {n: before[n] - e["deleted"] + e["inserted"] for n, e in manifest.items()} != before
+
+
+def test_only_rejected_values_count_as_a_failed_load(spark):
+    assert isinstance(batch_load.load_error(RuntimeError("x: value rejected by the typed load: '1.0'"), "turmas"), batch_load.LoadFailed)
+    full = OSError("No space left on device")
+    assert batch_load.load_error(full, "turmas") is full
+
+
+def test_full_refresh_registers_what_it_loaded(spark, small):
+    wide = pipeline.full_census_refresh(spark, small)
+    lines = duck(small, "SELECT count(*) FROM csv_linhas")[0][0]
+    assert 0 < spark.table("silver.escolas").count() < lines
+    assert multiset(spark_rows(spark.table("gold.vw_censo_escolar_agregado"))) == multiset(spark_rows(wide))
+    # the view follows the silver tables without being published again
+    spark.sql("CREATE OR REPLACE VIEW silver.turmas AS SELECT * FROM silver.turmas_parte_0 WHERE false")
+    assert spark.table("gold.vw_censo_escolar_agregado").agg({"total_turmas": "sum"}).first()[0] in (None, 0)
