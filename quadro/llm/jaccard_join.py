@@ -30,8 +30,8 @@ SHINGLE, SIMILAR = 3, 90
 COUNTERS = 1 << 18
 #: Sets from this size on are always heavy: their subsets are thousands.
 HEAVY = 40
-#: Longs of the sketch that spares most comparisons of whole sets.
-_SKETCH = 4
+#: Longs of the sketch that spares most comparisons of whole sets, and of the part of it that lists carry.
+_SKETCH, _CARRIED = 16, 4
 
 
 def shingle_sets(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +63,7 @@ def needed(size: int | np.ndarray) -> int | np.ndarray:
 
 
 def count_shingles(documents: DataFrame) -> np.ndarray:
-    """How many sets hold a shingle of each counter."""
+    """In how many sets a shingle of each counter may be, beyond what chance puts into every counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, total = RunHasher(), np.zeros(COUNTERS, np.int64)
@@ -78,7 +78,7 @@ def count_shingles(documents: DataFrame) -> np.ndarray:
     found = documents.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
     counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
-    return counts
+    return np.maximum(counts - int(counts.mean() + 4 * counts.mean() ** 0.5), 1)
 
 
 def set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -86,8 +86,8 @@ def set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(segment_sums(mixed(shingles), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-_MARKS = [f"s{k}" for k in range(_SKETCH)]
-_SIGNED = f"doc_id long, id long, size int, rare array<long>, scanned long, all array<long>, {', '.join(f'{c} long' for c in _MARKS)}"
+_MARKS = [f"s{k}" for k in range(_CARRIED)]
+_SIGNED = f"doc_id long, id long, size int, rare array<long>, scanned long, all array<long>, sketch array<long>, {', '.join(f'{c} long' for c in _MARKS)}"
 
 
 def signed_sets(documents: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -95,7 +95,8 @@ def signed_sets(documents: DataFrame, counts: np.ndarray) -> DataFrame:
 
     ``id`` is a hash of the set, ``rare`` has its rarest shingles, ``scanned`` is how
     long their lists are together, ``all`` has the shingles of a small set, and the
-    bits of ``s0`` and so on are the parity of the shingles with each remainder.
+    bits of ``sketch`` are the parity of the shingles with each remainder; ``s0`` and
+    so on are the same for a smaller divisor.
     """
     table = documents.sparkSession.sparkContext.broadcast(counts)
     bits = 64 * _SKETCH
@@ -109,6 +110,8 @@ def signed_sets(documents: DataFrame, counts: np.ndarray) -> DataFrame:
                 text = np.repeat(np.arange(len(size)), size)
                 odd = np.bincount(text * bits + (shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=len(size) * bits) % 2
                 sketch = np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, _SKETCH)
+                carried = np.bitwise_xor.reduce(sketch.reshape(-1, _SKETCH // _CARRIED, _CARRIED), axis=1)
+                sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * _SKETCH), pa.array(sketch.ravel()))
                 common = known[(shingles % COUNTERS).astype(np.int64)]
                 order = np.lexsort((shingles, common, text))
                 rank = np.arange(len(text)) - bounds[:-1][text]
@@ -122,9 +125,9 @@ def signed_sets(documents: DataFrame, counts: np.ndarray) -> DataFrame:
                     for values, kept in ((shingles[order], rare), (shingles, small))
                 ]
                 scanned = segment_sums(np.where(rare, common[order], 0), bounds)
-                columns = [step.column("doc_id"), pa.array(set_ids(shingles, bounds)), pa.array(size, pa.int32()), lists[0], pa.array(scanned), lists[1]]
+                columns = [step.column("doc_id"), pa.array(set_ids(shingles, bounds)), pa.array(size, pa.int32()), lists[0], pa.array(scanned), lists[1], sketches]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(_SKETCH))], names=[c.split()[0] for c in _SIGNED.split(", ")]
+                    [*columns, *(pa.array(np.ascontiguousarray(carried[:, k])) for k in range(_CARRIED))], names=[c.split()[0] for c in _SIGNED.split(", ")]
                 )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, _SIGNED)
@@ -169,17 +172,20 @@ def light_links(sets: DataFrame) -> DataFrame:
     return held.join(least, ["k", "subset"]).where(near).select(F.col("id").alias("a"), F.col("least.id").alias("b"))
 
 
-def may_be_near(a: Column, b: Column) -> Column:
-    """Whether two sets can be linked by their sizes and sketches; true for all that are.
+def few_flipped(flipped: Column, sizes: Column) -> Column:
+    """Whether sets of so many shingles together can be linked if so many bits of their sketches differ.
 
     Each shingle that only one set has flips one bit, and linked sets differ in at
     most (100 - SIMILAR) of (100 + SIMILAR) of their shingles together.
     """
-    sizes = a["size"] + b["size"]
+    return flipped * (100 + SIMILAR) <= sizes * (100 - SIMILAR)
+
+
+def may_be_near(a: Column, b: Column) -> Column:
+    """Whether two sets can be linked by their sizes and carried sketches; true for all that are."""
     flipped = sum((F.bit_count(a[c].bitwiseXOR(b[c])) for c in _MARKS), F.lit(0))
-    return (100 * F.least(a["size"], b["size"]) >= SIMILAR * F.greatest(a["size"], b["size"])) & (
-        flipped * (100 + SIMILAR) <= sizes * (100 - SIMILAR)
-    )
+    close = 100 * F.least(a["size"], b["size"]) >= SIMILAR * F.greatest(a["size"], b["size"])
+    return close & few_flipped(flipped, a["size"] + b["size"])
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -193,7 +199,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     signed = written(signed_sets(documents, count_shingles(documents)), "shingle-sets")
     worded = signed.where("size > 0")
-    same = worded.groupBy("id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "rare", "scanned", "all", *_MARKS)))
+    same = worded.groupBy("id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "rare", "scanned", "all", "sketch", *_MARKS)))
     sets = written(same.withColumn("mark", F.struct("size", *_MARKS)).drop(*_MARKS), "distinct-sets")
     sizes = sets.where(F.col("size") < HEAVY).groupBy("size").agg(F.count("*"), F.sum("scanned")).collect()
     start = heavy_from({size: (n, scanned) for size, n, scanned in sizes})
@@ -201,7 +207,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     members = in_shared_buckets(entries).join(sets.select("id", "mark"), "id").select("bucket", "id", "mark")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Pairs whose whole sets are near enough; these are made again from the texts."""
+        """Pairs whose whole sets are near enough; these are made again from the texts, unless the sketches differ too much."""
+        left, right = (sets.select(F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
+        each = F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        flipped = F.aggregate(each, F.lit(0), lambda x, y: x + y)
+        close = pairs.join(left, "a").join(right, "b").where(few_flipped(flipped, F.col("a_size") + F.col("b_size")))
+        pairs = written(close.select("a", "b"), "close-pairs")
         ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id").select("id", "doc_id"), "compared")
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         chosen = texts.join(ids.select("doc_id").distinct().withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
