@@ -29,6 +29,8 @@ from quadro.llm.common import text_steps, written
 
 #: Bytes of distinct content that a task holds in its table.
 TABLE_BYTES = 64_000_000
+#: Rows whose groups a task holds before it passes them on.
+HELD_ROWS = 100_000
 #: Spill files that each pass deals its overflow to.
 FAN_OUT = 16
 _BLANK = b" \t\n\x0b\x0c\r"
@@ -115,6 +117,9 @@ def _spilled(file) -> Iterator[Group]:
             return
 
 
+_GROUPS = pa.schema([*((c, pa.int64()) for c in ("record", "keep_id", "keep_row", "group_size")), ("text_sha256", pa.string())])
+
+
 def exact_duplicates(documents: DataFrame, limit: int = TABLE_BYTES) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -151,6 +156,9 @@ def exact_duplicates(documents: DataFrame, limit: int = TABLE_BYTES) -> DataFram
                 chars = pc.fill_null(pc.utf8_length(step.column("text")), 0).to_pylist()
                 texts = pc.fill_null(step.column("text"), "").cast(pa.binary()).to_pylist()
                 for doc, text, length in zip(step.column("doc_id").to_pylist(), texts, chars, strict=True):
+                    if len(members) >= HELD_ROWS:  # equal rows may be many though their text is short
+                        yield from rows()
+                        members, table = [], ContentTable(limit)
                     content = text.translate(None, _BLANK)
                     new = Group(hashlib.sha256(content).digest(), content, (-length, doc is None, doc or 0, row), 1, [])
                     group = table.merge(new)
@@ -179,17 +187,16 @@ def exact_duplicates(documents: DataFrame, limit: int = TABLE_BYTES) -> DataFram
             for at in range(0, batch.num_rows, 500)
             for x in batch.slice(at, 500).to_pylist()
         )
+        done: list[dict] = []
         for group in grace_groups(records, limit):
-            n, (_, no_id, keep, keep_row) = len(group.rows), group.best
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "record": pa.array(group.rows, pa.int64()),
-                    "keep_id": pa.array([None if no_id else keep] * n, pa.int64()),
-                    "keep_row": pa.array([keep_row] * n, pa.int64()),
-                    "group_size": pa.array([group.size] * n, pa.int64()),
-                    "text_sha256": pa.array([group.digest.hex()] * n, pa.string()),
-                }
-            )
+            (_, no_id, keep, keep_row), digest = group.best, group.digest.hex()
+            same = {"keep_id": None if no_id else keep, "keep_row": keep_row, "group_size": group.size, "text_sha256": digest}
+            for record in group.rows:
+                done.append({"record": record, **same})
+                if len(done) >= 5000:
+                    yield pa.RecordBatch.from_pylist(done, _GROUPS)
+                    done = []
+        yield pa.RecordBatch.from_pylist(done, _GROUPS)
 
     records = collapsed.where("content IS NOT NULL").drop("doc_id", "row").repartition("digest")
     groups = records.mapInArrow(regroup, "record long, keep_id long, keep_row long, group_size long, text_sha256 string")

@@ -108,7 +108,8 @@ LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 
 #: Marks that begin a comment line, and the comment lines that a file begins with.
 _MARK = r"(?:#+|//+|/?\*+/?|;+|--+|%+|<!--)"
-_HEADER = rf"^((?:[ \t]*(?:{_MARK}[^\n]*)?(?:\n|$)){{1,200}})"
+#: All that follows a file's leading comment and blank lines.
+_BODY = rf"(?ms)^(?![ \t]*+(?:{_MARK}|$)).*+"
 _SPDX = r"spdx-license-identifier:[\s(]*([a-z0-9.-]*[a-z0-9])"
 #: Who holds the rights says nothing about the licence.
 _HOLDER = r"\bcopyright\b[^\n]*?(?=all\s+rights\s+reserved)"
@@ -124,9 +125,9 @@ def terms(text: Column) -> Column:
 
 def notices_of(path: Column, text: Column) -> Column:
     """The parts of a file that may be a notice: lines, paragraphs, the leading comment, all of a licence file."""
-    bare = lambda part: F.regexp_replace(part, rf"(?m)^[ \t]*{_MARK}?[ \t]*|[ \t\r]+$", "")
+    bare = lambda part: F.regexp_replace(part, rf"(?m)^[ \t]*{_MARK}?[ \t]*|(?<![ \t\r])[ \t\r]++$", "")
     whole = F.when(path.rlike(LICENCE_FILE), F.array(bare(text))).otherwise(F.array().cast("array<string>"))
-    parts = F.concat(F.split(bare(text), "\n"), F.split(bare(text), r"\n\s*\n"), F.array(bare(F.regexp_extract(text, _HEADER, 1))), whole)
+    parts = F.concat(F.split(bare(text), "\n"), F.split(bare(text), r"\n\s*\n"), F.array(bare(F.regexp_replace(text, _BODY, ""))), whole)
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p.rlike(NOTICE)), lambda p: F.trim(F.regexp_replace(p, r"\s+", " "))))
 
 

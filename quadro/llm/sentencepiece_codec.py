@@ -74,8 +74,8 @@ class Pieces(RememberedTokens):
         return np.ascontiguousarray(table).view(f"S{2 * table.shape[1]}")[:, 0]
 
     def prepared(self, texts: pa.Array) -> pa.Array:
-        """The model puts a space before each text that is not empty."""
-        texts = pc.fill_null(texts, "")
+        """The model puts a space before each text that is not empty, and reads its own sign for a space as one."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), _BLANK, " ")
         return pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise("", texts, " "))
 
     def stretches(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
