@@ -32,6 +32,8 @@ COUNTERS = 1 << 18
 HEAVY = 40
 #: Longs of the sketch that spares most comparisons of whole sets, and of the part of it that lists carry.
 _SKETCH, _CARRIED = 16, 4
+#: Parts of a set that are counted to spare comparisons of long sets, whose sketches are full.
+_PARTS = 512
 
 
 def shingle_sets(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +183,14 @@ def few_flipped(flipped: Column, sizes: Column) -> Column:
     return flipped * (100 + SIMILAR) <= sizes * (100 - SIMILAR)
 
 
+def least_apart(a: Column, b: Column) -> Column:
+    """How many shingles at least only one of two sets has, from the sizes of their parts.
+
+    Long sets with little in common differ in nearly every part, so few are compared whole.
+    """
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda x, y: x + y)
+
+
 def may_be_near(a: Column, b: Column) -> Column:
     """Whether two sets can be linked by their sizes and carried sketches; true for all that are."""
     flipped = sum((F.bit_count(a[c].bitwiseXOR(b[c])) for c in _MARKS), F.lit(0))
@@ -212,16 +222,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         each = F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         flipped = F.aggregate(each, F.lit(0), lambda x, y: x + y)
         close = pairs.join(left, "a").join(right, "b").where(few_flipped(flipped, F.col("a_size") + F.col("b_size")))
-        pairs = written(close.select("a", "b"), "close-pairs")
+        pairs = written(close.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes")), "close-pairs")
         ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id").select("id", "doc_id"), "compared")
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         chosen = texts.join(ids.select("doc_id").distinct().withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
         # rows that repeat a doc_id have sets of their own
         whole = written(whole_sets(chosen).join(ids.select("id"), "id", "left_semi").dropDuplicates(["id"]), "compared-sets")
+        left, right = (whole.select(F.col("id").alias(x), F.col("parts").alias(f"{x}_parts")) for x in "ab")
+        even = pairs.join(left, "a").join(right, "b").where(few_flipped(least_apart(F.col("a_parts"), F.col("b_parts")), F.col("sizes")))
         left, right = (whole.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
         common = F.size(F.array_intersect("a_set", "b_set"))
         every = F.size("a_set") + F.size("b_set") - common
-        return pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILAR * every).select("a", "b")
+        return even.select("a", "b").join(left, "a").join(right, "b").where(100 * common >= SIMILAR * every).select("a", "b")
 
     linked = link_buckets(members, may_be_near, similar)
     light = written(light_links(sets.where(F.col("size") < start)), "light-links")
@@ -235,7 +247,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def whole_sets(documents: DataFrame) -> DataFrame:
-    """Per row of ``documents`` the hash of its set, as in :func:`signed_sets`, and its shingles as 32-bit hashes."""
+    """Per row of ``documents`` the hash of its set, as in :func:`signed_sets`, its shingles as 32-bit hashes, and how many fall into each part."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RunHasher()
@@ -243,6 +255,11 @@ def whole_sets(documents: DataFrame) -> DataFrame:
             for step in text_steps(batch):
                 shingles, bounds = shingle_sets(step.column("text"), hasher)
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, bounds)), lists], names=["id", "shingles"])
-
-    return documents.select("text").mapInArrow(cut, "id long, shingles array<int>")
+                n = len(bounds) - 1
+                text = np.repeat(np.arange(n), np.diff(bounds))
+                sizes = np.bincount(text * _PARTS + (shingles % _PARTS).astype(np.int64), minlength=n * _PARTS)
+                # a size that is cut off never makes two parts look further apart
+                parts = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * _PARTS), pa.array(np.minimum(sizes, 32767).astype(np.int16)))
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, bounds)), lists, parts], names=["id", "shingles", "parts"])
+
+    return documents.select("text").mapInArrow(cut, "id long, shingles array<int>, parts array<short>")

@@ -6,9 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadro.llm import jaccard_join
-from quadro.llm.jaccard_join import heavy_from, similar_documents
+from quadro.llm.jaccard_join import few_flipped, heavy_from, least_apart, similar_documents, whole_sets
 
 SCHEMA = "doc_id long, text string, component string, size string"
 
@@ -74,6 +75,20 @@ def test_heavy_sets_begin_where_subsets_cost_more():
     assert heavy_from({12: (100, 10**9), 35: (100, 10**3)}) in range(13, 36)
 
 
+def test_sizes_of_parts_tell_long_sets_apart(spark):
+    rng = random.Random(4)
+    words = [rng.choices(range(10**6), k=9000) for _ in range(2)]
+    texts = [" ".join(map(str, w)) for w in (*words, words[0][:8700], words[0][:5000] + words[1][:4000])]
+    sets = whole_sets(spark.createDataFrame([(t,) for t in texts], "text string")).withColumn("n", F.size("shingles"))
+    a, b = (sets.select(*(F.col(c).alias(f"{x}_{c}") for c in ("n", "shingles", "parts"))) for x in "ab")
+    apart = least_apart(F.col("a_parts"), F.col("b_parts"))
+    only = F.size(F.array_except("a_shingles", "b_shingles")) + F.size(F.array_except("b_shingles", "a_shingles"))
+    pairs = a.join(b, F.col("a_n") >= F.col("b_n")).select(apart, only, few_flipped(apart, F.col("a_n") + F.col("b_n"))).collect()
+    assert all(least <= true for least, true, _ in pairs)
+    # of the different texts only the shortened one can be near
+    assert {true for _, true, near in pairs if near} == {0, 300}
+
+
 def test_tables_without_words(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
     assert sorted(similar_documents(spark.createDataFrame([(2, None, "", ""), (1, "", "", "")], SCHEMA)).collect()) == [(1, 0, 1), (2, 0, 2)]
