@@ -3,9 +3,11 @@
 Candidates are dealt into blocks of bounded size, and each block is indexed by
 one sorted list a dimension.  A block of queries reads the lists from the ends
 that matter, scores whatever it meets, and lets a query go as soon as the best
-score that unread vectors could still reach is below its kth result.  The few
-best of each block are merged by query.  Every query meets every candidate
-block, so the result is exact.
+score that unread vectors could still reach is below its kth result.  Every query
+meets every candidate block, so the result is exact.
+
+Candidates are shuffled once and then stay where they are: queries come to them, a
+bounded number at a time, and each task hands on only the k best of all its blocks.
 
 With many even dimensions no bound stops early, and a block is scored whole by
 one matrix product; skewed or sparse vectors stop after a fraction of the lists.
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 
 from quadro.llm.common import written
 
-#: Vectors in a block of candidates, and queries in a block of queries, on average.
+#: Vectors in a block of candidates on average, and queries that are compared with it at a time.
 CANDIDATES, QUERIES = 8192, 1024
+#: Components of the queries that are sent to all tasks at a time, on average: 32 MB.
+SENT = 1 << 22
 #: List entries read in the first round; each round reads four times as many.
 FIRST_DEPTH = 32
 
@@ -79,44 +83,51 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, scale: int = 64) -> Da
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
     table = written(usable.select(F.col("vec_id").cast("long"), whole.alias("v"), is_query.alias("is_query")), "vectors")
     rows, asked, width = table.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("v"))).first()
-    blocks, query_blocks = max(1, -(-rows // CANDIDATES)), max(1, -(-asked // QUERIES))
-
-    def packed(side: str, own: str, own_blocks: int, other: str, other_blocks: int, part: DataFrame) -> DataFrame:
-        """One row for each block of this side and each of the other, holding the block's vectors."""
-
-        def pack(block: pa.Table) -> pa.Table:
-            block = block.sort_by("vec_id")
-            ids = block.column("vec_id").to_numpy()
-            dense = np.zeros((len(ids), width or 0), np.int64)
-            lists = block.column("v").combine_chunks()
-            size = lists.value_lengths().to_numpy()
-            dense[np.arange(width or 0) < size[:, None]] = lists.flatten().to_numpy()
-            return pa.table({own: block.column(own)[:1], f"{side}_ids": [ids.tobytes()], f"{side}_vectors": [dense.tobytes()]})
-
-        schema = f"{own} long, {side}_ids binary, {side}_vectors binary"
-        dealt = part.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)))
-        return dealt.groupBy(own).applyInArrow(pack, schema).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)).cast("array<long>")))
-
-    candidates = packed("c", "c_block", blocks, "q_block", query_blocks, table.drop("is_query"))
-    asked_once = table.where("is_query").groupBy("vec_id").agg(F.min("v").alias("v"))
-    queries = packed("q", "q_block", query_blocks, "c_block", blocks, asked_once)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in (x for at in range(batch.num_rows) for x in batch.slice(at, 1).to_pylist()):
-                ids, asked_ids = (np.frombuffer(pair[x], np.int64) for x in ("c_ids", "q_ids"))
-                right, left = (np.frombuffer(pair[x], np.int64).reshape(len(y), -1) for x, y in (("c_vectors", ids), ("q_vectors", asked_ids)))
-                found = threshold_top_k(left, asked_ids, right, ids, k)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "query_id": np.repeat(asked_ids, [len(b) for b, _ in found]),
-                        "vec_id": np.concatenate([b for b, _ in found]),
-                        "score": np.concatenate([s for _, s in found]).astype(np.int64),
-                    }
-                )
-
-    pairs = queries.join(candidates, ["q_block", "c_block"]).select("q_ids", "q_vectors", "c_ids", "c_vectors")
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+    blocks, passes = max(1, -(-rows // CANDIDATES)), max(1, -(-asked * (width or 0) // SENT))
+
+    def dense(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a block in ascending order, and their vectors."""
+        block = block.sort_by("vec_id").combine_chunks()
+        out = np.zeros((block.num_rows, width or 0), np.int64)
+        if block.num_rows:
+            lists = block.column("v").chunk(0)
+            out[np.arange(width or 0) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+        return block.column("vec_id").to_numpy(), out
+
+    def pack(block: pa.Table) -> pa.Table:
+        ids, vectors = dense(block)
+        return pa.table({"ids": [ids.tobytes()], "vectors": [vectors.tobytes()]})
+
+    dealt = table.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+    candidates = written(dealt.groupBy("block").applyInArrow(pack, "ids binary, vectors binary"), "candidates")
+    # more tasks than can run at once would only hand on more rows
+    candidates = candidates.coalesce(2 * vectors.sparkSession.sparkContext.defaultParallelism)
+    once = table.where("is_query").groupBy("vec_id").agg(F.min("v").alias("v"))
+    queries = written(once.withColumn("pass", F.pmod(F.xxhash64("vec_id"), F.lit(passes))).repartition("pass"), "queries")
+    found = None
+    for number in range(passes):
+        sent = vectors.sparkSession.sparkContext.broadcast(dense(queries.where(F.col("pass") == number).select("vec_id", "v").toArrow()))
+
+        def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            asked_ids, left = sent.value
+            best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(asked_ids)
+            for block in (x for batch in batches for at in range(batch.num_rows) for x in batch.slice(at, 1).to_pylist()):
+                ids = np.frombuffer(block["ids"], np.int64)
+                right = np.frombuffer(block["vectors"], np.int64).reshape(len(ids), -1)
+                for at in range(0, len(asked_ids), QUERIES):
+                    part = slice(at, at + QUERIES)
+                    for q, (near, score) in enumerate(threshold_top_k(left[part], asked_ids[part], right, ids, k), at):
+                        near, score = np.concatenate([best[q][0], near]), np.concatenate([best[q][1], score.astype(np.int64)])
+                        first = np.lexsort((near, -score))[:k]
+                        best[q] = near[first], score[first]
+            for at in range(0, len(asked_ids), QUERIES):
+                near, score = zip(*best[at : at + QUERIES], strict=True)
+                of = np.repeat(asked_ids[at : at + QUERIES], [len(x) for x in near])
+                yield pa.RecordBatch.from_pydict({"query_id": of, "vec_id": np.concatenate(near), "score": np.concatenate(score)})
+
+        part = written(candidates.mapInArrow(search, "query_id long, vec_id long, score long"), "nearest")
+        sent.destroy()
+        found = part if found is None else found.unionByName(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
