@@ -7,7 +7,7 @@ repeated school rows never count a fact twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.census import KEYS
@@ -16,6 +16,7 @@ from quadro.operators.gold import fact_weights, infrastructure_conditions, wide_
 
 YEAR, SCHOOL = KEYS
 STAGES = ("inf", "fund", "med", "prof", "eja")
+PEERS = (YEAR, "sg_uf", "tp_dependencia", "tp_localizacao")
 
 
 def operating(schools: DataFrame) -> DataFrame:
@@ -133,3 +134,30 @@ def changed_columns(history: DataFrame, batch: DataFrame, columns: list[str]) ->
     )
     per_key = found.groupBy(*KEYS, "coluna").agg(F.bool_or("one_sided").alias("changed"))
     return per_key.groupBy(YEAR, "coluna").agg(F.count("*").alias("chaves"), F.count_if("changed").alias("alteradas"))
+
+
+def school_profile(schools: DataFrame, classes: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """One row per operating school and year: its size, its change and its place among its peers.
+
+    Peers are ranked by pupils per class.  Schools are counted per distinct ratio
+    first and places are taken from these counts, so a large group of peers is
+    never sorted school by school in one task.
+    """
+    profile = operating(schools).groupBy(*KEYS).agg(*[F.min(c).alias(c) for c in PEERS[1:]])
+    for facts, value, prefix, name in ((classes, "qt_tur_bas", "t", "turmas"), (enrolments, "qt_mat_bas", "m", "alunos")):
+        sums = fact_weights(facts, value, prefix).select(*KEYS, F.col(f"{prefix}_sum").alias(name))
+        profile = profile.join(sums, list(KEYS), "left")
+    year_before = Window.partitionBy(SCHOOL).orderBy(YEAR).rangeBetween(-1, -1)
+    profile = profile.withColumn("alunos_turma", ratio(F.col("alunos"), F.col("turmas"))).withColumn(
+        "variacao", F.col("alunos") - F.max("alunos").over(year_before))
+
+    group = Window.partitionBy(*PEERS)
+    above = group.orderBy(F.desc("alunos_turma")).rowsBetween(Window.unboundedPreceding, -1)
+    places = profile.dropna(subset=["alunos_turma"]).groupBy(*PEERS, "alunos_turma").agg(F.count("*").alias("n")).select(
+        *[F.col(c).alias(f"p_{c}") for c in (*PEERS, "alunos_turma")],
+        F.sum("n").over(group).alias("pares"), (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("posicao"),
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"p_{c}")) for c in PEERS[1:]]
+    met = [F.col(c) == F.col(f"p_{c}") for c in (YEAR, "alunos_turma")]
+    return profile.join(places, [*met, *same], "left").select(
+        *KEYS, *PEERS[1:], "turmas", "alunos", "alunos_turma", "variacao", "pares", "posicao")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadro.functions.casts import checked_value, typed_value
+from quadro.census import VALID_YEARS
+from quadro.functions.casts import blank_to_null, checked_value, integer_value, typed_value
 from quadro.spec import TableSpec
 
 
@@ -42,3 +43,25 @@ def cast_violations(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return exploded.groupBy("coluna", "valor").agg(F.count(F.lit(1)).alias("n")).select(
         F.lit(spec.name).alias("tabela"), "coluna", "valor", "n"
     )
+
+
+def row_faults(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The batch's rows with ``motivos``, why each should not be loaded, and ``colunas_invalidas``.
+
+    Reasons are ``valor_invalido`` (a value the typed load would reject, named in
+    ``colunas_invalidas``), ``sem_escola`` (no school id) and ``ano_invalido`` (a year
+    out of range, or a missing one where the table requires it).  Good rows have none.
+    """
+    year, school = spec.keys
+    missing = lambda name: blank_to_null(F.col(name)).isNull()
+    rejected = []
+    for name in [c for c in spec.columns if c in batch.columns]:
+        _, bad = typed_value(spec, name, F.col(name))
+        rejected.append(F.when(bad & ~missing(name) if name in spec.keys else bad, F.lit(name)))
+    invalid = F.array_compact(F.array(*rejected))
+    outside = ~integer_value(F.col(year), spec.type_of(year)).between(*VALID_YEARS)
+    wrong_year = F.coalesce(outside, F.lit(False)) | (missing(year) & F.lit(year in spec.required))
+    reasons = {"valor_invalido": F.size(invalid) > 0, "sem_escola": missing(school), "ano_invalido": wrong_year}
+    return batch.select(
+        "*", F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in reasons.items()])).alias("motivos"),
+        invalid.alias("colunas_invalidas"))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from quadro.census import SPECS, TABLE_ORDER
 from quadro.functions.casts import REJECTED
-from quadro.operators.typing import typed_batch
+from quadro.operators.typing import row_faults, typed_batch
 from quadro.plans import files
 from quadro.plans.tables import SilverTable, publish, stage_replacement
 from quadro.session import load_time
@@ -126,6 +126,29 @@ def run_load(
     return publish_load(spark, load_dir)
 
 
+def load_good_rows(
+    spark: SparkSession,
+    tables: dict[str, SilverTable],
+    batches: dict[str, DataFrame],
+    load_dir: str,
+    when: _dt.datetime | None = None,
+) -> tuple[dict, dict[str, DataFrame]]:
+    """Load every good row of the batches, all tables together, and set the bad ones aside.
+
+    Bad rows neither delete nor insert.  They are written below ``load_dir`` with
+    their original text and all their reasons (see ``row_faults``) and returned by
+    table, next to the load's manifest.
+    """
+    good, aside = {}, {}
+    for name, batch in batches.items():
+        checked = row_faults(batch, tables[name].spec)
+        path = f"{load_dir}/quarantine/{name}"
+        checked.where(F.size("motivos") > 0).write.mode("overwrite").parquet(path)
+        aside[name] = spark.read.schema(checked.schema).parquet(path)
+        good[name] = checked.where(F.size("motivos") == 0).select(*batch.columns)
+    return run_load(spark, tables, good, load_dir, when), aside
+
+
 def load_stats(spark: SparkSession, manifest: dict) -> DataFrame:
     """Per table: rows landed, deleted, inserted and silver rows afterwards."""
     rows = []

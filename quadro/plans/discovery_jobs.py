@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.sources import archives, links
-from quadro.sources.stored import read_table
+from quadro.sources.stored import read_history, read_table
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,11 @@ def release_discovery(spark: SparkSession, root: str, base: str = links.DEFAULT_
     return best
 
 
+def release_backlog(spark: SparkSession, root: str, base: str = links.DEFAULT_BASE) -> DataFrame:
+    """What to load next: census years offered on the portal beside those that silver holds."""
+    return links.release_backlog(read_table(spark, root, "portal_paginas"), read_history(spark, root), base)
+
+
 def archive_member_routing(spark: SparkSession, root: str) -> DataFrame:
     """The member file feeding each table in every archive; NULL marks a missing one."""
     routes = archives.route_members(read_table(spark, root, "zip_membros"))

@@ -40,3 +40,10 @@ def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Landing audit: lines read, kept, blank and over-long in every routed member."""
     lines, routes = _inputs(spark, root)
     return csv_lines.landing_summary(lines, routes)
+
+
+def unrouted_members(spark: SparkSession, root: str) -> DataFrame:
+    """What a release loses because one member feeds each table: regional splits and supplements."""
+    lines, routes = _inputs(spark, root)
+    matching = archives.matching_members(read_table(spark, root, "zip_membros"))
+    return csv_lines.unrouted_members(lines, matching, routes, SPEC_LIST)

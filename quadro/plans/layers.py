@@ -7,6 +7,8 @@ current files.  ``CREATE OR REPLACE`` makes publishing repeatable.
 
 from __future__ import annotations
 
+import re
+import uuid
 from functools import reduce
 from pathlib import Path
 
@@ -14,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.census import BATCH_TABLE, GOLD_VIEW, HISTORY_TABLE, SPECS, TABLE_ORDER
-from quadro.plans.tables import YEAR, SilverTable, silver_tables
+from quadro.plans.tables import YEAR, SilverTable, current_folders, silver_tables
 
 VIEW_SQL = (Path(__file__).parents[1] / "operators" / "wide_table_view.sql").read_text()
 LAYERS = ("raw", "silver", "gold")
+# The view that says which state of the silver tables their names show.
+STATE = "silver.estado_atual"
 
 
 def setup_layers(spark: SparkSession, work: str, reset: bool = True) -> dict[str, SilverTable]:
@@ -43,29 +47,65 @@ def _release(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
+def register_raw(spark: SparkSession, folder: str) -> None:
+    """Name the raw tables kept in ``folder`` ``raw.<table>``; those it lacks are made empty."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
+    for name in TABLE_ORDER:
+        _release(spark, f"raw.{name}")
+        spark.catalog.createTable(f"raw.{name}", f"{folder}/{name}", source="parquet", schema=SPECS[name].raw_schema)
+
+
+def _state_view(spark: SparkSession, table: SilverTable, folders: dict, view: str) -> None:
+    """Make ``view`` show the rows that ``table`` has by what its document says in ``folders``."""
+    moved, parts = table.moved_years(spark, folders), []
+    gone = [year for years in moved.values() for year in years]
+    for k, (folder, years) in enumerate([(table.path, gone), *moved.items()]):
+        part = f"{view}_parte_{k}"
+        spark.catalog.createTable(part, folder, source="parquet", schema=table.spec.silver_schema)
+        known = ", ".join(str(y) for y in years if y is not None) or "NULL"
+        held = f"coalesce({YEAR} IN ({known}), false) OR ({YEAR} IS NULL AND {str(None in years).lower()})"
+        parts.append(f"SELECT {', '.join(table.spec.silver_schema.fieldNames())} FROM {part} WHERE {'' if k else 'NOT '}({held})")
+    spark.sql(f"CREATE VIEW {view} AS {' UNION ALL '.join(parts)}")
+
+
 def register_silver(spark: SparkSession, tables: dict[str, SilverTable]) -> dict[str, str]:
     """Let queries find the rows that ``tables`` hold now as ``silver.<table>``; returns these names.
 
-    Each name is a view over the table's current folders, to be renewed after a load.
+    To be called again after a load.  Each call makes views of the tables' new
+    state beside those of the state before.  The names choose between the two by
+    ``silver.estado_atual``, which is replaced last and in one step: until then
+    all names show the old state, from then on all show the new one.
     """
     spark.sql("CREATE DATABASE IF NOT EXISTS silver")
-    names = {}
+    names = {name: f"silver.{name}" for name in tables}
+    is_view = lambda name: spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+    old = spark.table(STATE).first()[0] if is_view(STATE) else None
+    if not all(is_view(n) and is_view(f"{n}_estado_{old}") for n in names.values()):
+        old = None
+    new = uuid.uuid4().hex[:12]
+    documents = {d: current_folders(spark, d) for d in {t.document for t in tables.values()}}
     for name, table in tables.items():
-        moved, parts = table.moved_years(spark), []
-        gone = [year for years in moved.values() for year in years]
-        for k, (folder, years) in enumerate([(table.path, gone), *moved.items()]):
-            part = f"silver.{name}_parte_{k}"
-            _release(spark, part)
-            spark.catalog.createTable(part, folder, source="parquet", schema=table.spec.silver_schema)
-            known = ", ".join(str(y) for y in years if y is not None) or "NULL"
-            held = f"coalesce({YEAR} IN ({known}), false) OR ({YEAR} IS NULL AND {str(None in years).lower()})"
-            parts.append(f"SELECT {', '.join(table.spec.silver_schema.fieldNames())} FROM {part} WHERE {'' if k else 'NOT '}({held})")
-        names[name] = f"silver.{name}"
-        _release(spark, names[name])
-        spark.sql(f"CREATE VIEW {names[name]} AS {' UNION ALL '.join(parts)}")
+        _state_view(spark, table, documents[table.document], f"{names[name]}_estado_{new}")
+    if old is None:
+        spark.sql(f"CREATE OR REPLACE VIEW {STATE} AS SELECT '{new}' AS estado")
+    for name in names.values():
+        if not is_view(name):
+            _release(spark, name)
+        shown = [f"SELECT * FROM {name}_estado_{s} WHERE (SELECT estado FROM {STATE}) = '{s}'" for s in (old, new) if s]
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(shown)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {STATE} AS SELECT '{new}' AS estado")
+    _forget_states(spark, tables, {old, new})
     return names
 
 
+def _forget_states(spark: SparkSession, tables: dict[str, SilverTable], kept: set) -> None:
+    """Drop the views of states that no name shows any more; no file goes with them."""
+    for entry in spark.catalog.listTables("silver"):
+        found = re.fullmatch(rf"({'|'.join(tables)})_estado_([0-9a-f]{{12}})(_parte_\d+)?", entry.name)
+        if found and found[2] not in kept:
+            _release(spark, f"silver.{entry.name}")
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Make the Parquet data at ``path`` a table that queries find by ``name``.
 

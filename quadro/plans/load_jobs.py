@@ -91,6 +91,22 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
     return batch_load.load_stats(spark, manifest)
 
 
+def quarantine_load(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the landed batches without their bad rows; per table, what was set aside and why, and what was loaded."""
+    work = new_work_dir(spark, "quarantine")
+    manifest, aside = batch_load.load_good_rows(
+        spark, bootstrap_silver(spark, root, work), read_batches(spark, root), f"{work}/load-1")
+    reasons = ["valor_invalido", "sem_escola", "ano_invalido"]
+    bad = reduce(DataFrame.unionByName, [
+        rows.agg(F.lit(name).alias("tabela"), F.count("*").alias("quarentena"),
+                 *[F.count_if(F.array_contains("motivos", r)).alias(r) for r in reasons])
+        for name, rows in aside.items()
+    ])
+    return batch_load.load_stats(spark, manifest).join(bad, "tabela").select(
+        "tabela", (F.col("inserted") + F.col("quarentena")).alias("lidas"), *reasons, "quarentena",
+        F.col("deleted").alias("removidas"), F.col("inserted").alias("inseridas"), "silver_rows")
+
+
 def gold_after_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply the three batches, then the wide table over the updated silver tables."""
     tables, _ = _load_all(spark, root)

@@ -31,6 +31,12 @@ def stage_enrolment(spark: SparkSession, root: str) -> DataFrame:
     return school_reports.stage_enrolment(h["escolas"], h["turmas"], h["matriculas"])
 
 
+def school_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Single schools behind the wide table: size, change since the year before, place among peers."""
+    h = read_history(spark, root)
+    return school_reports.school_profile(h["escolas"], h["turmas"], h["matriculas"])
+
+
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Why the wide table's totals differ from those of the silver tables."""
     h = read_history(spark, root)

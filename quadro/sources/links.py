@@ -56,3 +56,21 @@ def newest_release(candidates: DataFrame) -> tuple[str, int] | None:
     if row is None or row["b"] is None:
         return None
     return row["b"]["url"], row["b"]["ano"]
+
+
+def release_backlog(pages: DataFrame, silver: dict[str, DataFrame], base: str = DEFAULT_BASE) -> DataFrame:
+    """One row per census year that a page offers or a silver table holds, and what is left to load.
+
+    The url is that of the page fetched last.  ``situacao`` is ``carregado`` if all
+    silver tables have rows of the year, ``parcial`` if some have, else ``pendente``.
+    """
+    fetched = release_candidates(pages, base).join(pages.select("page_id", "coletada_em"), "page_id")
+    latest = F.struct("coletada_em", -F.col("page_id"), -F.col("posicao"))
+    backlog = fetched.groupBy("ano").agg(
+        F.count("*").alias("links"), F.min("coletada_em").alias("visto_em"), F.max_by("url", latest).alias("url"))
+    for name, rows in silver.items():
+        held = rows.where(F.col("nu_ano_censo").isNotNull()).groupBy(F.col("nu_ano_censo").alias("ano"))
+        backlog = backlog.join(held.agg(F.count_distinct("co_entidade").alias(name)), "ano", "full")
+    present = sum((F.col(name).isNotNull().cast("int") for name in silver), F.lit(0))
+    state = F.when(present == len(silver), "carregado").when(present > 0, "parcial").otherwise("pendente")
+    return backlog.withColumn("situacao", state).na.fill(0, ["links", *silver])

@@ -205,5 +205,6 @@ def test_full_refresh_registers_what_it_loaded(spark, small):
     assert 0 < spark.table("silver.escolas").count() < lines
     assert multiset(spark_rows(spark.table("gold.vw_censo_escolar_agregado"))) == multiset(spark_rows(wide))
     # the view follows the silver tables without being published again
-    spark.sql("CREATE OR REPLACE VIEW silver.turmas AS SELECT * FROM silver.turmas_parte_0 WHERE false")
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SPECS["turmas"].silver_schema)
+    spark.sql(f"CREATE OR REPLACE VIEW silver.turmas AS SELECT {nothing} WHERE false")
     assert spark.table("gold.vw_censo_escolar_agregado").agg({"total_turmas": "sum"}).first()[0] in (None, 0)

@@ -24,6 +24,7 @@ SQL = Path(school_reports.__file__).parent
         (report_jobs.school_turnover, []),
         (report_jobs.stage_enrolment, ["razao_alunos_turma"]),
         (report_jobs.gold_reconciliation, ["total_gold", "multiplicado"]),
+        (report_jobs.school_profile, []),
     ],
 )
 def test_reports_equal_sql(spark, small, job, left_out):
@@ -31,6 +32,18 @@ def test_reports_equal_sql(spark, small, job, left_out):
     assert multiset(spark_rows(found)) == multiset(duck(small, (SQL / f"{job.__name__}.sql").read_text()))
 
 
+def test_repeated_school_rows_leave_the_profile_as_it_is(spark):
+    schools = spark.createDataFrame(
+        [(y, k, uf, 2, None, 1) for y in (2023, 2024) for k, uf in ((1, "SP"), (2, "SP"), (3, "SP"), (4, None))],
+        "nu_ano_censo int, co_entidade long, sg_uf string, tp_dependencia short, tp_localizacao short, tp_situacao_funcionamento short")
+    classes = spark.createDataFrame([(2024, k, 8) for k in (1, 2, 4)] + [(2024, 3, 0)], "nu_ano_censo int, co_entidade long, qt_tur_bas int")
+    pupils = spark.createDataFrame([(2024, 1, 100), (2024, 1, 1), (2024, 2, 101), (2024, 3, 9), (2023, 1, 90)], "nu_ano_censo int, co_entidade long, qt_mat_bas int")
+    once, twice = (school_reports.school_profile(s, classes, pupils) for s in (schools, schools.union(schools)))
+    assert multiset(spark_rows(once)) == multiset(spark_rows(twice))
+    found = {r.co_entidade: (str(r.alunos_turma), r.variacao, r.pares, r.posicao) for r in once.where("nu_ano_censo = 2024").collect()}
+    assert found == {1: ("12.63", 11, 2, 1), 2: ("12.63", None, 2, 1), 3: ("None", None, None, None), 4: ("None", None, None, None)}
+
+
 def test_reconciled_totals_reach_the_wide_table(spark, small):
     found = {(r.tabela, r.nu_ano_censo): r for r in report_jobs.gold_reconciliation(spark, small).collect()}
     gold = gold_jobs.history_wide_table(spark, small).groupBy("nu_ano_censo").agg(F.sum("total_matriculas").alias("n")).collect()
