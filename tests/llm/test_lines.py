@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from quadro.llm.line_dedup import repeated_lines, without_repeated_lines
+from pyspark.sql import functions as F
+
+from quadro.llm.line_dedup import may_be_near, repeated_lines, sketch, without_repeated_lines
 
 
 def words_of(line: str) -> list[str]:
@@ -76,3 +78,10 @@ def test_very_long_single_lines(spark):
     rows = [(k, " ".join(x)) for k, x in enumerate((line, near, far))] + [(3, "x" * 300_000)]
     found = {r.doc_id: r.first_doc_id for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
+def test_sketches_tell_long_lines_apart(spark):
+    rows = [([f"a{k}" for k in range(90)], [f"b{k}" for k in range(90)]), ([f"a{k}" for k in range(90)], [f"a{k}" for k in range(18, 90)])]
+    hashes = (F.transform(c, lambda w: F.xxhash64(w)) for c in "ab")
+    marks = spark.createDataFrame(rows, "a array<string>, b array<string>").select(*(sketch(h).alias(c) for h, c in zip(hashes, "ab", strict=True)))
+    assert [r[0] for r in marks.select(may_be_near(F.col("a"), F.col("b"))).collect()] == [False, True]
