@@ -22,12 +22,12 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 def file_lines(files: DataFrame) -> DataFrame:
     """(zip_id, posicao, n_linha, linha) from binary file rows (path, content)."""
     text = F.decode(F.col("content"), "ISO-8859-1")
-    body = F.regexp_replace(text, r"\r?\n$", "")
-    return files.select(
+    named = files.select(
         F.regexp_extract("path", FILE_NAME, 1).cast("long").alias("zip_id"),
         F.regexp_extract("path", FILE_NAME, 2).cast("int").alias("posicao"),
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("i", "linha"),
-    ).select("zip_id", "posicao", (F.col("i") + 1).cast("int").alias("n_linha"), "linha")
+        F.regexp_replace(text, r"\r?\n$", "").alias("body"),
+    )
+    return named.select("zip_id", "posicao", F.posexplode(F.split("body", r"\r?\n", -1)).alias("i", "linha")).select("zip_id", "posicao", (F.col("i") + 1).cast("int").alias("n_linha"), "linha")
 
 
 def run_landing(spark: SparkSession, folder: str, routes: DataFrame, specs: list[TableSpec],
