@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from quadro.census import SPECS, TABLE_ORDER
+from quadro.session import new_work_dir
 from quadro.sources import archives, csv_lines
+from quadro.sources.csv_files import landed_files
 from quadro.sources.stored import read_table
 
 
@@ -28,3 +30,11 @@ def test_lines_are_read_twice_and_stay_where_they_are(spark, small, capsys, no_s
     landed = csv_lines.landed_values(read_table(spark, small, "csv_linhas"), routes, [SPECS[t] for t in TABLE_ORDER])
     shown = plan(landed, capsys)
     assert shown.count("FileScan parquet") == 2 and "SortMergeJoin" not in shown
+
+
+def test_records_of_files_stay_where_they_are(spark, capsys, no_small_tables):
+    folder = new_work_dir(spark, "csv-test")
+    spark.createDataFrame([("nu_ano_censo;co_entidade",), ("2026;1",)], "value string").coalesce(1).write.text(folder)
+    landed = landed_files(spark, folder, SPECS["turmas"])
+    assert "SortMergeJoin" not in plan(landed, capsys)
+    assert [(r.nu_ano_censo, r.co_entidade) for r in landed.collect()] == [("2026", "1")]
