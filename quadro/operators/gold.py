@@ -36,6 +36,7 @@ from quadro.census import (
     UNKNOWN_LABEL,
 )
 from quadro.functions.decimals import percentage, ratio
+from quadro.session import spread
 
 DIMENSIONS = ["nu_ano_censo", "sg_uf", "tp_dependencia", "tp_localizacao"]
 
@@ -140,7 +141,7 @@ def combine(schools: DataFrame, class_weights: DataFrame, enrolment_weights: Dat
     dimension set (``e_rows``, ``n_<condition>`` counts), so pre-aggregated
     partial results combine exactly like raw rows.
     """
-    joined = schools.join(class_weights, list(KEYS), "left").join(enrolment_weights, list(KEYS), "left")
+    joined = spread(schools, schools.count(), *KEYS).join(class_weights, list(KEYS), "left").join(enrolment_weights, list(KEYS), "left")
     class_rows = F.coalesce(F.col("t_rows"), F.lit(1))
     enrolment_rows = F.coalesce(F.col("m_rows"), F.lit(1))
     weight = class_rows * enrolment_rows

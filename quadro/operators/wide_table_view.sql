@@ -1,7 +1,8 @@
 -- Definition of the published wide-table view (Spark SQL).  {escolas},
 -- {turmas} and {matriculas} name the silver tables.  Fact rows are counted and
 -- summed per key first; a school row then stands for max(t,1) * max(m,1)
--- joined rows, which equals the plain left join and aggregate exactly.
+-- joined rows, which equals the plain left join and aggregate exactly.  Many
+-- schools are spread by a hint, so that no task joins too many keys.
 WITH turmas_por_chave AS (
     SELECT nu_ano_censo, co_entidade, count(1) AS t_rows, sum(qt_tur_bas) AS t_sum
     FROM {turmas}
@@ -25,10 +26,9 @@ WITH turmas_por_chave AS (
              OR coalesce(e.in_acessibilidade_vao_livre = 1, false)
              OR coalesce(e.in_acessibilidade_sinalizacao_tatil = 1, false) AS c_acessibilidade,
            coalesce(t.t_rows, 1) AS wt, coalesce(m.m_rows, 1) AS wm, t.t_sum, m.m_sum
-    FROM {escolas} e
+    FROM (SELECT {partes} * FROM {escolas} WHERE tp_situacao_funcionamento = 1) e
     LEFT JOIN turmas_por_chave t ON e.nu_ano_censo = t.nu_ano_censo AND e.co_entidade = t.co_entidade
     LEFT JOIN matriculas_por_chave m ON e.nu_ano_censo = m.nu_ano_censo AND e.co_entidade = m.co_entidade
-    WHERE e.tp_situacao_funcionamento = 1
 ), grupos AS (
     SELECT nu_ano_censo, sg_uf, tp_dependencia, tp_localizacao,
            count(DISTINCT co_entidade) AS n,

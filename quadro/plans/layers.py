@@ -15,8 +15,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadro.census import BATCH_TABLE, GOLD_VIEW, HISTORY_TABLE, SPECS, TABLE_ORDER
+from quadro.census import BATCH_TABLE, GOLD_VIEW, HISTORY_TABLE, KEYS, SPECS, TABLE_ORDER
 from quadro.plans.tables import YEAR, SilverTable, current_folders, silver_tables
+from quadro.session import SPREAD_ROWS
 
 VIEW_SQL = (Path(__file__).parents[1] / "operators" / "wide_table_view.sql").read_text()
 LAYERS = ("raw", "silver", "gold")
@@ -151,8 +152,11 @@ def publish_gold_view(spark: SparkSession, escolas: str, turmas: str, matriculas
     database = name.split(".")[0] if "." in name else None
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    many = spark.sql(f"SELECT count(*) FROM {_path_table(escolas)}").first()[0] >= SPREAD_ROWS
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
     body = VIEW_SQL.format(
-        escolas=_path_table(escolas), turmas=_path_table(turmas), matriculas=_path_table(matriculas)
+        escolas=_path_table(escolas), turmas=_path_table(turmas), matriculas=_path_table(matriculas),
+        partes=f"/*+ REPARTITION({parts}, {', '.join(KEYS)}) */" if many else "",
     )
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
     return spark.table(name)

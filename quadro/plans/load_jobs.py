@@ -19,7 +19,7 @@ from quadro.operators.typing import cast_violations as violations_of
 from quadro.operators.typing import typed_batch
 from quadro.plans import batch_load
 from quadro.plans.tables import SilverTable, read_together, replay_landings, silver_tables
-from quadro.session import load_time, new_work_dir
+from quadro.session import load_time, new_work_dir, spread
 from quadro.sources.stored import read_batches, read_history, read_table
 
 
@@ -145,8 +145,8 @@ def sequential_batch_replay(spark: SparkSession, root: str) -> DataFrame:
 def replaced_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per table, the history keys a batch replaces and how many rows each loses.
 
-    Both sides are counted per key first (partial aggregation, so a hot key
-    costs one row per task) and then joined one row to one row.
+    Both sides are counted per key first (partial aggregation of the history, so a
+    hot key costs one row per task) and then joined one row to one row.
     """
     history, batches = read_history(spark, root), read_batches(spark, root)
     parts = []
@@ -154,7 +154,7 @@ def replaced_keys(spark: SparkSession, root: str) -> DataFrame:
         spec = SPECS[name]
         year = integer_value(F.col("nu_ano_censo"), spec.type_of("nu_ano_censo")).alias("nu_ano_censo")
         school = integer_value(F.col("co_entidade"), spec.type_of("co_entidade")).alias("co_entidade")
-        incoming = batches[name].select(year, school).dropna().groupBy(*KEYS).agg(
+        incoming = spread(batches[name].select(year, school).dropna(), history[name].count(), *KEYS).groupBy(*KEYS).agg(
             F.count(F.lit(1)).alias("linhas_novas"))
         existing = history[name].select(*KEYS).dropna().groupBy(*KEYS).agg(
             F.count(F.lit(1)).alias("linhas_removidas"))

@@ -1,10 +1,12 @@
-"""What tasks and the driver are given: few scans, no collected lines."""
+"""What tasks and the driver are given: few scans, no collected lines, spread keys."""
 
 from __future__ import annotations
 
 import pytest
 
+from quadro import session
 from quadro.census import SPECS, TABLE_ORDER
+from quadro.plans import gold_jobs, layers, load_jobs, pipeline
 from quadro.session import new_work_dir
 from quadro.sources import archives, csv_lines
 from quadro.sources.csv_files import landed_files
@@ -38,3 +40,14 @@ def test_records_of_files_stay_where_they_are(spark, capsys, no_small_tables):
     landed = landed_files(spark, folder, SPECS["turmas"])
     assert "SortMergeJoin" not in plan(landed, capsys)
     assert [(r.nu_ano_censo, r.co_entidade) for r in landed.collect()] == [("2026", "1")]
+
+
+def test_many_keys_use_all_partitions(spark, small, capsys, monkeypatch):
+    usual = [sorted(map(str, job(spark, small).collect())) for job in (gold_jobs.history_wide_table, load_jobs.replaced_keys)]
+    monkeypatch.setattr(session, "SPREAD_ROWS", 10)
+    monkeypatch.setattr(layers, "SPREAD_ROWS", 10)
+    jobs = gold_jobs.history_wide_table, load_jobs.replaced_keys, pipeline.gold_view_publish
+    for job, expected in zip(jobs, [*usual, usual[0]], strict=True):
+        result = job(spark, small)
+        assert "REPARTITION_BY_NUM" in plan(result, capsys)
+        assert sorted(map(str, result.collect())) == expected
