@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quadro.llm import corpus_jobs, vector_search
+from quadro.llm import corpus_jobs, toxicity, vector_search
 from quadro.llm.language_id import codewords, fit_language_model, identify_languages
 from quadro.llm.toxicity import fit_toxicity, score_toxicity
 from quadro.llm.vector_search import nearest_vectors, threshold_top_k
@@ -95,6 +95,29 @@ def test_toxic_words_are_learned_and_odd_texts_scored(spark):
     assert {r.score for r in score_toxicity(fresh, unlabelled, languages).collect()} == {0.0}
 
 
+def test_long_labelled_texts_and_all_shares_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARE", 110)
+    rng = np.random.default_rng(6)
+    words = [f"lengthyword{k}" for k in range(60)]
+    # made-up insults, in texts of more than 20,000 bytes only
+    rows = [(k, " ".join([*rng.choice(words, 1700 if k % 10 == 0 else 20), *(["grunk", "vlarp"] * (k % 10 == 0))]), "en", int(k % 10 == 0)) for k in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    languages = fit_language_model(frame)
+    fresh = spark.createDataFrame([(k, " ".join([*rng.choice(words, 20), *(["grunk", "vlarp"] * (k % 2))])) for k in range(40)], "doc_id long, text string")
+    found = score_toxicity(fresh, fit_toxicity(frame, frame, languages), languages).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in found) >= 39
+
+
+def test_long_texts_train_in_pieces(monkeypatch):
+    rng = np.random.default_rng(8)
+    net = toxicity.ToxicityNet.fresh(rng)
+    texts = [np.vstack([rng.integers(0, 900, (n, 2)), np.full((2, 2), len(net.words) - 1)]) for n in (1, 40, 7, 3)]
+    whole = net._gradients(texts, np.array([0, 1, 0, 1]))
+    monkeypatch.setattr(toxicity, "_PIECE", 5)
+    for a, b in zip(whole, net._gradients(texts, np.array([0, 1, 0, 1])), strict=True):
+        np.testing.assert_allclose(a, b, atol=1e-5)
+
+
 def test_toxicity_of_held_out_documents(spark, medium):
     found = corpus_jobs.document_toxicity(spark, medium).where("held_out")
     labelled = found.join(read_table(spark, medium, "labels").select("doc_id", "toxic"), "doc_id").where("toxic IS NOT NULL")
