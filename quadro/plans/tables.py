@@ -31,6 +31,9 @@ from quadro.spec import TableSpec
 
 YEAR = "nu_ano_censo"
 
+#: Years that a writing task keeps a file open for; it sorts its rows only if it meets more.
+OPEN_YEARS = 60
+
 
 @dataclass(frozen=True)
 class SilverTable:
@@ -97,12 +100,20 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", dynamic
     """Write ``df`` partitioned by year.
 
     Rows are not gathered per year first: one census year is a large share of
-    the table, and gathering it would put that share into a single task.
+    the table, and gathering it would put that share into a single task.  Nor are
+    they sorted: a task has a file open for each year, as stored rows pack so well
+    that a sort of all that it reads would take gigabytes.
     """
     writer = df.write.mode(mode).partitionBy(YEAR)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_YEARS)
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(name, before)
 
 
 def touched_years(typed: DataFrame) -> list:

@@ -6,7 +6,7 @@ import pytest
 
 from quadro import session
 from quadro.census import SPECS, TABLE_ORDER
-from quadro.plans import gold_jobs, layers, load_jobs, pipeline
+from quadro.plans import gold_jobs, layers, load_jobs, pipeline, tables
 from quadro.session import new_work_dir
 from quadro.sources import archives, csv_lines
 from quadro.sources.csv_files import landed_files
@@ -51,3 +51,14 @@ def test_many_keys_use_all_partitions(spark, small, capsys, monkeypatch):
         result = job(spark, small)
         assert "REPARTITION_BY_NUM" in plan(result, capsys)
         assert sorted(map(str, result.collect())) == expected
+
+
+def test_years_are_written_without_a_sort(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    folder = new_work_dir(spark, "years-test")
+    tables.write_partitioned(spark.range(1000).selectExpr("CAST(2000 + id % 7 AS int) AS nu_ano_censo", "id"), folder, dynamic=False)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    assert "Sort" not in runs.last().physicalPlanDescription()
+    assert spark.read.parquet(folder).where("nu_ano_censo = 2003").count() == 143
+    assert spark.conf.get(setting) == before
