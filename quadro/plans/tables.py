@@ -34,6 +34,9 @@ YEAR = "nu_ano_censo"
 #: Years that a writing task keeps a file open for; it sorts its rows only if it meets more.
 OPEN_YEARS = 60
 
+#: Rows of a batch from which its keys are not sent to all tasks but dealt among them.
+DEALT_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class SilverTable:
@@ -135,11 +138,14 @@ def replace_by_key(history: DataFrame, batch: DataFrame, keys: tuple[str, ...],
     """History rows marked True in ``marker`` when their full key is in the batch.
 
     The batch keys are made distinct first, so a history row meets at most one
-    batch key and the join never multiplies rows.  Skewed keys are split by
-    adaptive execution's skew-join handling.
+    batch key and the join never multiplies rows.  The keys of a large batch are
+    dealt among the tasks, whatever size Spark expects them to have; history rows
+    pass by them unsorted, so a key with very many rows takes no more memory.
     """
     complete = batch.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
     batch_keys = complete.select(*keys).distinct().withColumn(marker, F.lit(True))
+    if batch.count() >= DEALT_ROWS:
+        batch_keys = batch_keys.hint("shuffle_hash")
     marked = history.join(batch_keys, list(keys), "left")
     return marked.select(*history.columns, F.coalesce(F.col(marker), F.lit(False)).alias(marker))
 

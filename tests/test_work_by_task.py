@@ -53,6 +53,16 @@ def test_many_keys_use_all_partitions(spark, small, capsys, monkeypatch):
         assert sorted(map(str, result.collect())) == expected
 
 
+def test_keys_of_a_large_batch_are_dealt_among_tasks(spark, capsys, monkeypatch):
+    history = spark.createDataFrame([(2025, 1, "a"), (2025, 1, "b"), (2025, 2, "c"), (None, 1, "d")], "year int, school long, name string")
+    batch = spark.createDataFrame([(2025, 1), (2025, 1), (None, 1)], "year int, school long")
+    monkeypatch.setattr(tables, "DEALT_ROWS", 3)
+    marked = tables.replace_by_key(history, batch, ("year", "school"))
+    shown = plan(marked, capsys)
+    assert "ShuffledHashJoin" in shown and "Broadcast" not in shown
+    assert {(r.name, r._replaced) for r in marked.collect()} == {("a", True), ("b", True), ("c", False), ("d", False)}
+
+
 def test_years_are_written_without_a_sort(spark):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
